@@ -1,5 +1,7 @@
 """Auctions. An auction is a bare plate and the day on which its label says that bidding ends."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from lotledger.analytics.reports import last_day
 from lotledger.functions.files import feed_of
 from lotledger.functions.plates import bare_plate
 from lotledger.functions.times import capture_date, end_date, ends_at, seconds_between, week_start
+from lotledger.operators.projection import with_costly_columns
 from lotledger.operators.quantiles import exact_quantiles
 from lotledger.operators.sequences import with_previous
 from lotledger.schemas import AUCTION, CAPTURE, HISTORY_KEY
@@ -18,11 +21,9 @@ PAGE_LOAD_SECONDS = 60
 
 def dated_offers(history: DataFrame) -> DataFrame:
     """The rows that show an offer and an end, with their bare ``plate`` and ``end_date``."""
-    return (
-        history.where(F.col("current_offer").isNotNull())
-        .withColumns({"plate": bare_plate(), "end_date": end_date()})
-        .where(F.col("end_date").isNotNull())
-    )
+    offers = history.where(F.col("current_offer").isNotNull())
+    dated = with_costly_columns(offers, {"end_date": end_date()})
+    return dated.where(F.col("end_date").isNotNull()).withColumn("plate", bare_plate())
 
 
 def finished_offers(history: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def auction_overtime(history: DataFrame, tolerance_seconds: int = PAGE_LOAD_SECO
     """Auctions whose countdown pointed to a later moment at the last sighting than at the first."""
     sighting = F.struct("scraped_at", "ends_at")
     return (
-        history.withColumn("ends_at", ends_at())
+        with_costly_columns(history, {"ends_at": ends_at()})
         .where(F.col("ends_at").isNotNull())
         .groupBy(bare_plate().alias("plate"), capture_date("ends_at").alias("end_date"))
         .agg(
@@ -102,13 +103,7 @@ def bidding_by_days_left(history: DataFrame) -> DataFrame:
 
 def offer_regressions(history: DataFrame) -> DataFrame:
     """Offers below the one that the feed showed just before: a stale page or a misread amount."""
-    steps = with_previous(
-        dated_offers(history).withColumn("feed", feed_of()),
-        keys=["feed", "plate_number", "end_date"],
-        order=CAPTURE,
-        block=week_start("scraped_at"),
-        values=["source_file", "current_offer"],
-    )
+    steps = _with_previous_sighting(history, ["source_file", "current_offer"])
     return steps.where(F.col("current_offer") < F.col("previous.current_offer")).select(
         *HISTORY_KEY,
         "end_date",
@@ -116,3 +111,47 @@ def offer_regressions(history: DataFrame) -> DataFrame:
         F.col("previous.source_file").alias("previous_file"),
         F.col("previous.current_offer").alias("previous_offer"),
     )
+
+
+def short_raises(history: DataFrame) -> DataFrame:
+    """Sightings whose new bids raised the offer by less than the minimum increment demands.
+
+    An auction's first bid may equal the opening offer; every later one must add the increment.
+    """
+    with_increment = history.where(F.col("min_increment") > 0)
+    steps = _with_previous_sighting(with_increment, ["current_offer", "offers_number"])
+    bids_before = F.col("previous.offers_number").cast("long")
+    raises = F.col("offers_number") - F.when(bids_before < 1, 1).otherwise(bids_before)
+    return steps.select(
+        *HISTORY_KEY,
+        "end_date",
+        (F.col("current_offer").cast("long") - F.col("previous.current_offer")).alias("rise"),
+        (raises * F.col("min_increment")).alias("required_rise"),
+    ).where((F.col("required_rise") > 0) & (F.col("rise") < F.col("required_rise")))
+
+
+def feed_sell_through(history: DataFrame) -> DataFrame:
+    """Per feed and week, how many auctions ended, how many drew a bid, and what those brought."""
+    closing = F.max(F.struct("scraped_at", "current_offer"))["current_offer"]
+    auctions = (
+        finished_offers(history)
+        .groupBy(feed_of().alias("feed"), *AUCTION_KEY)
+        .agg(F.when(F.max("offers_number") > 0, closing).alias("winning_offer"))
+    )
+    return auctions.groupBy("feed", week_start("end_date").alias("week_start")).agg(
+        F.count("*").alias("auctions"),
+        F.count("winning_offer").alias("with_bids"),
+        (F.count("winning_offer") / F.count("*")).alias("sell_through"),
+        F.coalesce(F.sum("winning_offer"), F.lit(0)).alias("proceeds"),
+    )
+
+
+def _with_previous_sighting(history: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each dated offer with ``previous``: what its feed last showed for the same auction."""
+    return with_previous(
+        dated_offers(history).withColumn("feed", feed_of()),
+        keys=["feed", "plate_number", "end_date"],
+        order=CAPTURE,
+        block=week_start("scraped_at"),
+        values=values,
+    )

@@ -26,10 +26,10 @@ from lotledger.session import materialize
 def capture_changes(history: DataFrame) -> DataFrame:
     """A change log: the listings that appeared, vanished or changed since a feed's last capture."""
     rows = history.withColumn("price", effective_price())
-    steps = _with_previous_capture(history.select(*CAPTURE).distinct())
+    steps = _with_previous_capture(_captures(history))
     unmatched = _unmatched(rows, steps, ["plate_number", "listing_type", "price", "offers_number"])
-    side = F.col("side")
-    change = F.when(F.sum(side) > 0, "listed").when(F.sum(side) < 0, "delisted").otherwise("changed")
+    side, balance = F.col("side"), F.sum("side")
+    change = F.when(balance > 0, "listed").when(balance < 0, "delisted").otherwise("changed")
     changes = unmatched.groupBy("source_file", "scraped_at", "plate_number").agg(
         change.alias("change"),
         F.max(F.when(side < 0, F.col("price"))).alias("old_price"),
@@ -49,9 +49,9 @@ def unchanged_captures(history: DataFrame) -> DataFrame:
     )
     steps = _with_previous_capture(captures)
     suspects = materialize(steps.where(F.col("fingerprint") == F.col("previous.fingerprint")))
-    return suspects.join(_unmatched(history, suspects, content), list(CAPTURE), "left_anti").select(
-        "source_file", "scraped_at", F.col("previous.source_file").alias("previous_file"), "listings"
-    )
+    repeats = suspects.join(_unmatched(history, suspects, content), list(CAPTURE), "left_anti")
+    previous_file = F.col("previous.source_file").alias("previous_file")
+    return repeats.select("source_file", "scraped_at", previous_file, "listings")
 
 
 def capture_gaps(history: DataFrame) -> DataFrame:
@@ -72,18 +72,24 @@ def capture_gaps(history: DataFrame) -> DataFrame:
 
 def latest_snapshot_per_feed(history: DataFrame) -> DataFrame:
     """The current market: every feed's own newest capture, however old, with its age in days."""
-    rows = history.withColumn("feed", feed_of())
-    newest = rows.groupBy("feed").agg(F.max("scraped_at").alias("scraped_at"))
-    listings = rows.select(
-        "feed",
-        "source_file",
+    recency = F.rank().over(Window.partitionBy("feed").orderBy(F.desc("scraped_at")))
+    newest = (
+        _captures(history)
+        .withColumn("feed", feed_of())
+        .withColumn("recency", recency)
+        .where(F.col("recency") == 1)
+        .drop("recency")
+    )
+    listings = history.select(
+        *CAPTURE,
         "plate_number",
         "listing_type",
-        "scraped_at",
         effective_price().alias("price"),
         F.datediff(last_day(history), "scraped_date").alias("age_days"),
     )
-    return lookup_join(listings, newest, ["feed", "scraped_at"]).select(*listings.columns)
+    return lookup_join(listings, newest, CAPTURE).select(
+        "feed", "source_file", "plate_number", "listing_type", "scraped_at", "price", "age_days"
+    )
 
 
 def market_as_of(history: DataFrame) -> DataFrame:
@@ -92,8 +98,7 @@ def market_as_of(history: DataFrame) -> DataFrame:
     next_monday = F.lead("first_monday").over(Window.partitionBy("feed").orderBy("first_monday"))
     final_monday = week_start(latest_capture_time(history).scalar())
     standing = (
-        history.select(*CAPTURE)
-        .distinct()
+        _captures(history)
         .groupBy(feed_of().alias("feed"), (week_start(just_before) + 7).alias("first_monday"))
         .agg(F.max(F.struct(*CAPTURE)).alias("capture"))
         .withColumn("last_monday", next_monday - 7)
@@ -101,7 +106,8 @@ def market_as_of(history: DataFrame) -> DataFrame:
         .where(F.col("first_monday") <= F.col("last_monday"))
         .select("capture.*", "feed", "first_monday", "last_monday")
     )
-    rows = history.select(*CAPTURE, "plate_number", "listing_type", effective_price().alias("price"))
+    price = effective_price().alias("price")
+    rows = history.select(*CAPTURE, "plate_number", "listing_type", price)
     mondays = F.sequence("first_monday", "last_monday", F.expr("INTERVAL 7 DAYS"))
     return lookup_join(rows, standing, CAPTURE).select(
         F.explode(mondays).alias("as_of"),
@@ -142,6 +148,10 @@ def linked_feed_groups(history: DataFrame, max_feeds_per_plate: int = 4) -> Data
     return lookup_join(members, groups, ["component"]).drop("component")
 
 
+def _captures(history: DataFrame) -> DataFrame:
+    return history.select(*CAPTURE).distinct()
+
+
 def _with_previous_capture(captures: DataFrame) -> DataFrame:
     """Every capture but a feed's first, with the columns of the one before it in ``previous``."""
     by_feed = captures.withColumn("feed", feed_of())

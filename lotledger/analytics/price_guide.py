@@ -51,13 +51,14 @@ def plate_pattern_premium(history: DataFrame) -> DataFrame:
         {"digits": digit_count(), "pattern": number_pattern(plate_digits())}
     )
     medians = exact_quantiles(plates, ["digits", "pattern"], "final_price", {"median_price": 0.5})
-    plain_price = F.max(F.when(F.col("pattern") == PLAIN, F.col("median_price")))
+    if_plain = F.when(F.col("pattern") == PLAIN, F.col("median_price"))
+    plain_price = F.max(if_plain).over(Window.partitionBy("digits"))
     return medians.where(F.col("digits") >= MIN_PATTERN_DIGITS).select(
         "digits",
         "pattern",
         F.col("count").alias("plates"),
         "median_price",
-        F.try_divide("median_price", plain_price.over(Window.partitionBy("digits"))).alias("premium"),
+        F.try_divide("median_price", plain_price).alias("premium"),
     )
 
 

@@ -1,6 +1,6 @@
 """How the price of a plate moves over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.analytics.lifecycle import MAX_GAP_DAYS, by_plate_and_day, plate_days
@@ -9,6 +9,7 @@ from lotledger.functions.files import feed_of, is_side_file
 from lotledger.functions.plates import bare_plate
 from lotledger.functions.times import week_start
 from lotledger.operators.joins import lookup_join
+from lotledger.operators.projection import with_costly_columns
 from lotledger.operators.quantiles import exact_quantiles
 from lotledger.operators.sequences import runs, with_previous
 from lotledger.schemas import CAPTURE, FIXED_PRICE, HISTORY_KEY
@@ -24,15 +25,21 @@ def asking_prices(history: DataFrame) -> DataFrame:
 
 def price_history_intervals(history: DataFrame) -> DataFrame:
     """Each listing's versions: one row for every stretch in which type and price stay the same."""
-    rows = history.withColumns({"feed": feed_of(), "price": effective_price()})
-    versions = runs(rows, LISTING, CAPTURE, week_start("scraped_at"), ["listing_type", "price"])
+    versions = runs(
+        history.withColumns({"feed": feed_of(), "price": effective_price()}),
+        keys=LISTING,
+        order=CAPTURE,
+        block=week_start("scraped_at"),
+        state=["listing_type", "price"],
+        mark=F.col("scraped_at"),
+    )
     return versions.select(
         *LISTING,
         F.col("run").cast("int").alias("version"),
         "listing_type",
         "price",
-        F.col("first.scraped_at").alias("valid_from"),
-        F.col("next.scraped_at").alias("valid_to"),
+        F.col("first").alias("valid_from"),
+        F.col("next").alias("valid_to"),
         F.col("rows_count").alias("observations"),
     )
 
@@ -73,15 +80,15 @@ def fixed_price_markdowns(history: DataFrame) -> DataFrame:
 
 def price_outliers(history: DataFrame, factor: int = 10) -> DataFrame:
     """Rows priced more than ``factor`` times above or below their plate's median price."""
-    priced = history.select(
-        *HISTORY_KEY, bare_plate().alias("plate"), effective_price().alias("price")
+    priced = with_costly_columns(
+        history.select(*HISTORY_KEY, effective_price().alias("price")), {"plate": bare_plate()}
     )
     median = F.col("median_price")
 
-    def is_high(price: str):
+    def is_high(price: str) -> Column:
         return F.col(price) > median * factor
 
-    def is_low(price: str):
+    def is_low(price: str) -> Column:
         return F.col(price).cast("double") * factor < median
 
     # A plate's extremes tell whether it has any outlier, so few plates are joined back.

@@ -29,19 +29,19 @@ def latest_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("scraped_at") == latest_capture_time(history).scalar())
 
 
-def value_order() -> list[Column]:
+def order_by_value(history: DataFrame) -> DataFrame:
     """Most valuable first: by offer, then starting price, then plate and file as text."""
-    return [
+    return history.orderBy(
         F.desc_nulls_last("current_offer"),
         F.desc_nulls_last("starting_price"),
-        F.asc("plate_number"),
-        F.asc("source_file"),
-    ]
+        "plate_number",
+        "source_file",
+    )
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
     """The newest capture, most valuable first, with each row's ``position``."""
-    return number_rows(latest_rows(history), value_order())
+    return number_rows(order_by_value(latest_rows(history)))
 
 
 def latest_prices(history: DataFrame) -> DataFrame:
@@ -64,37 +64,20 @@ def top_final_prices(history: DataFrame, k: int = TOP_FINAL_PRICES) -> DataFrame
     return top_rows(final_prices(history), [F.desc_nulls_last("final_price"), "plate_number"], k)
 
 
-def plate_day_totals(history: DataFrame) -> DataFrame:
-    """Totals per day and plate. Those of separate loads can go to ``summarize_days`` together."""
-    return history.groupBy("scraped_date", "plate_number").agg(
-        F.count("*").alias("rows_count"),
-        F.count_if(F.col("listing_type") == AUCTION).alias("auction_rows"),
-        F.count_if(F.col("listing_type") == FIXED_PRICE).alias("fixed_price_rows"),
-        F.count("current_offer").alias("offers"),
-        F.sum("current_offer").alias("offer_sum"),
-        F.max("current_offer").alias("max_current_offer"),
-    )
-
-
-def summarize_days(totals: DataFrame) -> DataFrame:
-    """The daily summary, in no order, from ``plate_day_totals``."""
-    offer_sum = F.sum(F.col("offer_sum").cast("double"))
-    return totals.groupBy("scraped_date").agg(
-        F.sum("rows_count").alias("rows_count"),
-        F.count_distinct("plate_number").alias("unique_plates"),
-        F.sum("auction_rows").alias("auction_rows"),
-        F.sum("fixed_price_rows").alias("fixed_price_rows"),
-        F.try_divide(offer_sum, F.sum("offers")).alias("avg_current_offer"),
-        F.max("max_current_offer").alias("max_current_offer"),
-    )
-
-
 def daily_summary(history: DataFrame) -> DataFrame:
     """Per day: rows, distinct plates, the mix of listing types, and the mean and highest offer.
 
     Every capture of a day counts, so the mean is per observation and not per plate.
     """
-    return summarize_days(plate_day_totals(history)).orderBy("scraped_date")
+    days = history.groupBy("scraped_date").agg(
+        F.count("*").alias("rows_count"),
+        F.count_distinct("plate_number").alias("unique_plates"),
+        F.count_if(F.col("listing_type") == AUCTION).alias("auction_rows"),
+        F.count_if(F.col("listing_type") == FIXED_PRICE).alias("fixed_price_rows"),
+        F.avg("current_offer").alias("avg_current_offer"),
+        F.max("current_offer").alias("max_current_offer"),
+    )
+    return days.orderBy("scraped_date")
 
 
 def daily_max_offer(history: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from lotledger.functions.files import SIDE_SUFFIX, feed_of, is_side_file
 from lotledger.functions.plates import bare_plate
 from lotledger.functions.times import HOUR, period_number, seconds
 from lotledger.operators.joins import lookup_join
+from lotledger.operators.projection import with_costly_columns
 from lotledger.operators.ranking import top_rows
 from lotledger.schemas import HISTORY_KEY
 
@@ -45,19 +46,20 @@ def cross_site_offer_check(history: DataFrame, max_lag_hours: int = MAX_LAG_HOUR
     This as-of join runs on a plate's distinct capture times, a week at a time, and is then joined
     back. A plate that every office lists therefore never has its A and B rows paired up.
     """
-    offers = history.where(F.col("current_offer").isNotNull()).select(
-        *HISTORY_KEY, bare_plate().alias("plate"), "scraped_at", "current_offer"
-    )
+    offers = with_costly_columns(
+        history.select(*HISTORY_KEY, "scraped_at", "current_offer"), {"plate": bare_plate()}
+    ).where(F.col("current_offer").isNotNull())
     moments = offers.groupBy("plate", "scraped_at").agg(
         F.max(F.when(~is_side_file(), F.col("current_offer"))).alias("offer_a"),
         F.bool_or(is_side_file()).alias("seen_on_b"),
     )
     time, max_lag = F.col("scraped_at"), seconds(max_lag_hours * HOUR)
     own_week = period_number(time, 7)
+    weeks_in_reach = F.sequence(own_week, period_number(time + max_lag, 7))
     shown_on_a = F.when(F.col("offer_a").isNotNull(), F.struct(time.alias("matched_at"), "offer_a"))
     timeline = Window.partitionBy("plate", "week").orderBy(time)
     matches = (
-        moments.withColumn("week", F.explode(F.sequence(own_week, period_number(time + max_lag, 7))))
+        moments.withColumn("week", F.explode(weeks_in_reach))
         .withColumn("match", F.last(shown_on_a, ignorenulls=True).over(timeline))
         .where(F.col("seen_on_b") & (F.col("week") == own_week))
         .select("plate", time, "match.*")
@@ -72,34 +74,29 @@ def cross_site_offer_check(history: DataFrame, max_lag_hours: int = MAX_LAG_HOUR
     )
 
 
-def offer_mismatches(
-    a_rows: DataFrame, b_rows: DataFrame, within_hours: int = MISMATCH_HOURS
-) -> DataFrame:
-    """Pairs of a row of ``a_rows`` and one of the same office's second site whose offers differ.
+def offer_mismatches(history: DataFrame, within_hours: int = MISMATCH_HOURS) -> DataFrame:
+    """Rows ``a`` and ``b`` of an office's two sites that are close in time but differ in offer.
 
     The join is on office, plate and day, so a group is no larger than one feed's captures of a
     day, even for a plate that every office lists.
     """
+    offers = with_costly_columns(
+        history.where(F.col("current_offer").isNotNull()),
+        {"feed": feed_of(), "plate": bare_plate()},
+    )
+    row, time = F.struct(*history.columns), F.col("scraped_at")
     margin = seconds(within_hours * HOUR)
-    first_day, last_day = (period_number(F.col("at_b") + shift, 1) for shift in (-margin, margin))
-    a = _offers_as("a", a_rows).withColumns(
-        {"feed": F.concat("feed", F.lit(SIDE_SUFFIX)), "day": period_number("at_a", 1)}
+    a = offers.select(row.alias("a"), "feed", "plate", period_number(time, 1).alias("day"))
+    days_in_reach = F.sequence(period_number(time - margin, 1), period_number(time + margin, 1))
+    b = offers.where(F.col("feed").endswith(SIDE_SUFFIX)).select(
+        row.alias("b"),
+        F.left("feed", F.length("feed") - len(SIDE_SUFFIX)).alias("feed"),
+        "plate",
+        F.explode(days_in_reach).alias("day"),
     )
-    b = _offers_as("b", b_rows.where(F.col("source_file").contains(SIDE_SUFFIX)))
     return (
-        a.join(b.withColumn("day", F.explode(F.sequence(first_day, last_day))), ["feed", "plate", "day"])
-        .where(F.col("at_a").between(F.col("at_b") - margin, F.col("at_b") + margin))
-        .where(F.col("offer_a") != F.col("offer_b"))
-        .select("file_a", "plate_a", "offer_a", "file_b", "plate_b", "offer_b")
-    )
-
-
-def _offers_as(side: str, rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("current_offer").isNotNull()).select(
-        feed_of().alias("feed"),
-        bare_plate().alias("plate"),
-        F.col("source_file").alias(f"file_{side}"),
-        F.col("plate_number").alias(f"plate_{side}"),
-        F.col("current_offer").alias(f"offer_{side}"),
-        F.col("scraped_at").alias(f"at_{side}"),
+        a.join(b, ["feed", "plate", "day"])
+        .where(F.abs(F.col("a.scraped_at") - F.col("b.scraped_at")) <= margin)
+        .where(F.col("a.current_offer") != F.col("b.current_offer"))
+        .select("a", "b")
     )

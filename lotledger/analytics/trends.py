@@ -108,12 +108,14 @@ def _plate_count_changes(history: DataFrame, days: int) -> DataFrame:
     no row has to be copied into each of the windows that it belongs to.
     """
     stays = history.groupBy("plate_number", period_number("scraped_date", days)).agg(
-        F.min("scraped_date").alias("enters"), F.date_add(F.max("scraped_date"), days).alias("leaves")
+        F.min("scraped_date").alias("enters"),
+        F.date_add(F.max("scraped_date"), days).alias("leaves"),
     )
     next_stay = F.lead("enters").over(Window.partitionBy("plate_number").orderBy("enters"))
+    steps = F.stack(F.lit(2), "enters", F.lit(1), "leaves", F.lit(-1))
     return (
         stays.withColumn("leaves", F.least("leaves", next_stay))
-        .select(F.stack(F.lit(2), "enters", F.lit(1), "leaves", F.lit(-1)).alias("trend_date", "step"))
+        .select(steps.alias("trend_date", "step"))
         .groupBy("trend_date")
         .agg(F.sum("step").alias("change"))
     )

@@ -34,15 +34,16 @@ def bidding_curves(history: DataFrame) -> DataFrame:
 def cluster_bidding_curves(history: DataFrame, k: int = 3) -> DataFrame:
     """The bidding curves with a ``cluster`` from 1, the earliest bidding, to ``k``, the latest."""
     row, column = (F.floor(F.col(name) * GRID_STEPS) for name in ("rise_5", "rise_2"))
-    curves = materialize(bidding_curves(history).withColumn("cell", row * (GRID_STEPS + 1) + column))
+    cell = row * (GRID_STEPS + 1) + column
+    curves = materialize(bidding_curves(history).withColumn("cell", cell))
     grid = curves.groupBy("cell").agg(F.count("*"), F.avg("rise_5"), F.avg("rise_2")).collect()
     if not grid:
         return curves.drop("cell").withColumn("cluster", F.lit(None).cast("int"))
 
     cells = np.array(sorted(grid))
     clusters = weighted_k_means(cells[:, 2:].round(9), cells[:, 1], k)
-    assignment = pa.table({"cell": cells[:, 0].astype("int64"), "cluster": clusters.astype("int32")})
-    by_cell = F.broadcast(history.sparkSession.createDataFrame(assignment))
+    labels = pa.table({"cell": cells[:, 0].astype("int64"), "cluster": clusters.astype("int32")})
+    by_cell = F.broadcast(history.sparkSession.createDataFrame(labels))
     return curves.join(by_cell, "cell").drop("cell")
 
 

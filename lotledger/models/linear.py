@@ -42,7 +42,7 @@ class LinearModel:
         Features and label must not be null. With no rows to learn from, every score is 0.
         """
         vector = array_to_vector(F.array(*[value.cast("double") for value in features.values()]))
-        examples = materialize(rows.select(vector.alias("features"), label.cast("double").alias("label")))
+        examples = materialize(rows.select(vector, label.cast("double")).toDF("features", "label"))
         if examples.isEmpty():
             return cls(0.0, dict.fromkeys(features, 0.0))
         fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(examples)
@@ -69,7 +69,7 @@ class LinearModel:
 
 
 def with_number_traits(plates: DataFrame) -> DataFrame:
-    """Add the ``digits`` and ``pattern`` of each bare ``plate``, which ``number_features`` reads."""
+    """Add the ``digits`` and ``pattern`` of each bare ``plate``, for ``number_features``."""
     return plates.withColumns({"digits": digit_count(), "pattern": number_pattern(plate_digits())})
 
 
@@ -77,7 +77,5 @@ def number_features() -> dict[str, Column]:
     """What makes a number sought after: being short, and having a pattern."""
     digits = F.col("digits")
     lengths = {f"digits_{length}": digits == length for length in range(1, COMMON_DIGITS)}
-    patterns = {
-        name: (F.col("pattern") == name) & (digits >= MIN_PATTERN_DIGITS) for name in NUMBER_PATTERNS
-    }
-    return lengths | patterns
+    can_stand_out = digits >= MIN_PATTERN_DIGITS
+    return lengths | {name: can_stand_out & (F.col("pattern") == name) for name in NUMBER_PATTERNS}

@@ -42,4 +42,5 @@ def predict_final_price(
         .where((F.col("first_date") > cut_off) & (F.col("last_date") < final_day))
         .where(has_number() & (F.col("final_price") > 0))
     )
-    return value_plates(newcomers.select("plate", "final_price"), LinearModel.load(spark, model_path))
+    model = LinearModel.load(spark, model_path)
+    return value_plates(newcomers.select("plate", "final_price"), model)

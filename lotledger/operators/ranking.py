@@ -46,9 +46,9 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, order: Order) -> DataFrame:
-    """All rows, sorted by a distributed range sort and led by their ``position`` from 1."""
-    return number_slices(rows.orderBy(*order).withColumn("_slice", F.spark_partition_id()), "_slice")
+def number_rows(ordered: DataFrame) -> DataFrame:
+    """The result of an ``orderBy``, led by each row's ``position`` from 1."""
+    return number_slices(ordered.withColumn("_slice", F.spark_partition_id()), "_slice")
 
 
 def number_slices(rows: DataFrame, slice_column: str) -> DataFrame:

@@ -63,32 +63,27 @@ def with_running_total(
 
 
 def runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, state: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    state: Sequence[str],
+    mark: Column,
 ) -> DataFrame:
     """Condense each key's rows into maximal runs of equal ``state``, where null equals null.
 
-    Returns the keys, the state, ``run`` (from 1), ``rows_count`` and three structs of the order
-    columns: the run's ``first`` and ``last`` row, and ``next``, the first row of the run after it.
+    Returns the keys, the state, ``run`` (from 1), ``rows_count``, and the ``mark`` of the run's
+    ``first`` and ``last`` row and of the ``next`` run's first. Like a time, the mark must not be
+    null or fall along the order.
     """
-    in_block = Window.partitionBy(*keys, "_block")
-    within = in_block.orderBy(*order)
-    pieces = materialize(
-        rows.withColumn("_block", block)
-        .withColumn("_piece", F.sum(_changes(state, within)).over(_so_far(within)))
-        .groupBy(*keys, "_block", "_piece", *state)
-        .agg(
-            F.count("*").alias("rows_count"),
-            F.min(F.struct(*order)).alias("first"),
-            F.max(F.struct(*order)).alias("last"),
-        )
-        .withColumn("next", F.lead("first").over(in_block.orderBy("_piece")))
-    )
+    blocked = rows.withColumn("_block", block)
+    pieces = materialize(_runs_within_blocks(blocked, keys, order, state, mark))
 
     # Only a block's first and last piece can be part of a longer run.
     piece = F.col("_piece")
     at_border = (piece == 1) | F.col("next").isNull()
     across = Window.partitionBy(*keys).orderBy("_block", "_piece")
-    runs_begun = F.when(piece > 1, piece - 1).otherwise(_changes(state, across))
+    runs_begun = F.when(piece > 1, piece - 1).otherwise(_changes(state, across).cast("long"))
     borders = pieces.where(at_border).withColumns(
         {
             "run": F.sum(runs_begun).over(_so_far(across)),
@@ -101,16 +96,33 @@ def runs(
         F.max("last").alias("last"),
         F.max_by("next", "_block").alias("next"),
     )
-    offsets = borders.where(piece > 2).select(*keys, "_block", (F.col("run") - piece).alias("_runs"))
+    earlier_runs = (F.col("run") - piece).alias("_earlier_runs")
     interior = (
         pieces.where(~at_border)
-        .join(offsets, [*keys, "_block"])
-        .withColumn("run", F.col("_runs") + piece)
+        .join(borders.where(piece > 2).select(*keys, "_block", earlier_runs), [*keys, "_block"])
+        .withColumn("run", F.col("_earlier_runs") + piece)
     )
     return joined.unionByName(interior.select(*joined.columns))
 
 
+def _runs_within_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str], mark: Column
+) -> DataFrame:
+    in_block = Window.partitionBy(*keys, "_block")
+    within = in_block.orderBy(*order)
+    return (
+        rows.withColumn("_piece", F.count_if(_changes(state, within)).over(_so_far(within)))
+        .groupBy(*keys, "_block", "_piece", *state)
+        .agg(
+            F.count("*").alias("rows_count"),
+            F.min(mark).alias("first"),
+            F.max(mark).alias("last"),
+        )
+        .withColumn("next", F.lead("first").over(in_block.orderBy("_piece")))
+    )
+
+
 def _changes(state: Sequence[str], window: WindowSpec) -> Column:
-    """1 for a window's first row and wherever the state differs from the row before, else 0."""
+    """Whether a row is its window's first or differs in state from the row before."""
     current = F.struct(*state)
-    return (~current.eqNullSafe(F.lag(current).over(window))).cast("long")
+    return ~current.eqNullSafe(F.lag(current).over(window))

@@ -117,6 +117,12 @@ def extract_listings(
     )
 
 
+def extract_section(pages: DataFrame, layout: Layout, section: str) -> DataFrame:
+    """What a capture reads from one section of one layout: just the fields that have a cell."""
+    listings = extract_listings(pages, [layout], limited=True).where(F.col("section") == section)
+    return listings.select("page_id", "row_pos", *getattr(layout, section).cells)
+
+
 def pages_of(pages: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """The pages that have one of the given layouts."""
     return pages.where(F.col("layout").isin([layout.name for layout in layouts]))

@@ -10,13 +10,14 @@ from lotledger.functions.times import capture_date
 from lotledger.operators.sequences import runs
 from lotledger.pages.extraction import read_pages_listings, section_limit
 from lotledger.pages.layouts import MARKER_A, MARKER_B, SECTIONS
-from lotledger.pages.markup import ATTRIBUTES, INVISIBLE
+from lotledger.pages.markup import INVISIBLE, TAG_REST
 
-_TAG = rf"</?[a-z]{ATTRIBUTES}>"
+_MARKUP = rf"<(?:{INVISIBLE}|/?[a-zA-Z]{TAG_REST})"
 _TITLE_START = r"<title(?=[\s>])"
+# Steps over whole tags, scripts and comments, so that a title inside one of them is not found.
 _TITLE = (
-    rf"(?is)\A(?:[^<]++|{INVISIBLE}|(?!{_TITLE_START})(?:{_TAG}?|<))*+"
-    rf"{_TITLE_START}{ATTRIBUTES}>(.*?)(?:</title\s*>|\z)"
+    rf"(?is)\A(?:[^<]++|(?!{_TITLE_START})(?:{_MARKUP}|<))*+"
+    rf"{_TITLE_START}{TAG_REST}(.*?)(?:</title\s*>|\z)"
 )
 
 
@@ -27,13 +28,13 @@ def is_outage(html: str = "html") -> Column:
 
 
 def page_title(html: str = "html") -> Column:
-    """The text of the first real title element, or the empty text. Only the title goes to Python."""
+    """The text of the first real title, or the empty text. Only the title is sent to Python."""
 
     @F.pandas_udf("string")
     def decode_entities(texts: pd.Series) -> pd.Series:
         return texts.map(unescape, na_action="ignore")
 
-    encoded = F.regexp_replace(F.regexp_extract(html, _TITLE, 1), f"(?is){INVISIBLE}|{_TAG}", "")
+    encoded = F.regexp_replace(F.regexp_extract(html, _TITLE, 1), _MARKUP, "")
     return F.trim(F.regexp_replace(decode_entities(encoded), r"[ \t\n\f\r]+", " "))
 
 
@@ -79,9 +80,15 @@ def page_extraction_losses(pages: DataFrame) -> DataFrame:
 
 def page_outage_episodes(pages: DataFrame) -> DataFrame:
     """Each run of consecutive outage pages of a feed, and the time of its next working page."""
-    states = pages.select("feed", "captured_at", "page_id", is_outage().alias("is_outage"))
     order = ["captured_at", "page_id"]
-    episodes = runs(states, ["feed"], order, capture_date("captured_at"), ["is_outage"])
+    episodes = runs(
+        pages.select("feed", *order, is_outage().alias("is_outage")),
+        keys=["feed"],
+        order=order,
+        block=capture_date("captured_at"),
+        state=["is_outage"],
+        mark=F.struct(*order),
+    )
     return episodes.where("is_outage").select(
         "feed",
         F.col("first.page_id").alias("first_page_id"),

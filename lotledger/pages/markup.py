@@ -8,23 +8,21 @@ import re
 from collections.abc import Mapping
 from html import unescape
 
-# An element is its tag and its children, which are elements and pieces of text.
-Element = tuple[str, list]
+# An element is its tag and its children. A piece of text is a child without a tag.
+Element = tuple[str | None, list | str]
 Path = tuple[tuple[str, int], ...]
 
-# These pieces mean the same to Python's and to Java's regular expressions.
-ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# These pieces mean the same to Python's and to Java's regular expressions. Both follow a "<".
+TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?"""
 INVISIBLE = (
-    r"<!--(?:.*?-->|.*)"
-    r"|<script(?=[\s/>])(?:.*?</script\s*>|.*)"
-    r"|<style(?=[\s/>])(?:.*?</style\s*>|.*)"
+    r"(?is:!--(?:.*?-->|.*)"
+    r"|script(?=[\s/>])(?:.*?</script\s*>|.*)"
+    r"|style(?=[\s/>])(?:.*?</style\s*>|.*)"
+    r"|[!?][^>]*+>?)"
 )
 
-_TOKEN = re.compile(
-    rf"(?:{INVISIBLE}|<(/?)([a-z][^\s/>]*+)({ATTRIBUTES})>?|<[!?][^>]*+>?|(<))([^<]*+)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_MARKUP = re.compile(rf"<(?:{INVISIBLE}|(/?)([a-zA-Z][^\s/>]*+)(?:>|({TAG_REST})))", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = (
@@ -49,17 +47,18 @@ def compile_path(path: str) -> Path:
 def elements_by_id(source: str) -> dict[str, Element]:
     """Parse a page and return the first element of each id."""
     found = {}
-    stack = [("", [])]
-    for is_end, tag, attributes, stray, text in _TOKEN.findall(source):
-        tag = tag.lower()
+    top = ("", [])
+    stack = [top]
+    parts = iter(_MARKUP.split(source)[1:])
+    for is_end, tag, attributes, text in zip(parts, parts, parts, parts):
         if is_end:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+            if tag == top[0]:
+                stack.pop()
+            else:
+                _close(stack, tag.lower())
         elif tag:
-            ended = _ENDS.get(tag, ())
-            while stack[-1][0] in ended:
+            tag = tag.lower()
+            while stack[-1][0] in _ENDS.get(tag, ()):
                 stack.pop()
             if tag == "tr" and stack[-1][0] == "table":
                 stack[-1][1].append(body := ("tbody", []))
@@ -69,8 +68,9 @@ def elements_by_id(source: str) -> dict[str, Element]:
                 stack.append(element)
             if attributes and "id" in attributes.lower():
                 found.setdefault(_id_in(attributes), element)
-        if text or stray:
-            stack[-1][1].append(stray + text)
+        top = stack[-1]
+        if text:
+            top[1].append((None, text))
     return found
 
 
@@ -80,20 +80,29 @@ def read_listings(
     """The cell texts of every listing in a section, with None for a listing that lacks a cell."""
     found = []
     for parent in _select(container, rows[:-1]):
+        # Where the path forks, row n is the first n-th row in the page.
         found += _select(parent, rows[-1:])[len(found) :]
-    listings = []
-    for row in found[::stride]:
-        hits = {field: _select(row, path) for field, path in cells.items()}
-        is_complete = all(hits.values())
-        listings.append({field: _text(hit[0]) for field, hit in hits.items()} if is_complete else None)
-    return listings
+    return [_read_cells(row, cells) for row in found[::stride]]
+
 
+def _close(stack: list[Element], tag: str) -> None:
+    """Close the innermost open element of a tag, and all inside it. A stray end tag is ignored."""
+    for depth in range(len(stack) - 1, 0, -1):
+        if stack[depth][0] == tag:
+            del stack[depth:]
+            return
 
-def _id_in(attributes: str) -> str | None:
+
+def _id_in(attributes: str) -> str:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "id":
             return unescape("".join(value))
-    return None
+    return ""
+
+
+def _read_cells(row: Element, cells: Mapping[str, Path]) -> dict[str, str] | None:
+    hits = {field: _select(row, path) for field, path in cells.items()}
+    return {field: _text(hit[0]) for field, hit in hits.items()} if all(hits.values()) else None
 
 
 def _select(start: Element, path: Path) -> list[Element]:
@@ -101,7 +110,7 @@ def _select(start: Element, path: Path) -> list[Element]:
     for tag, place in path:
         parents, level = level, []
         for _, children in parents:
-            named = [child for child in children if type(child) is tuple and child[0] == tag]
+            named = [child for child in children if child[0] == tag]
             level += named[place - 1 : place] if place else named
     return level
 
@@ -109,9 +118,9 @@ def _select(start: Element, path: Path) -> list[Element]:
 def _text(element: Element) -> str:
     pieces, pending = [], element[1][::-1]
     while pending:
-        node = pending.pop()
-        if type(node) is str:
-            pieces.append(unescape(node))
+        tag, content = pending.pop()
+        if tag is None:
+            pieces.append(unescape(content))
         else:
-            pending += node[1][::-1]
+            pending += content[::-1]
     return "".join(pieces)

@@ -16,7 +16,7 @@ from lotledger.pages.extraction import (
 from lotledger.pages.layouts import LAYOUTS, Layout
 from lotledger.plans.build import BuildReport, rebuild
 from lotledger.plans.warehouse import Warehouse
-from lotledger.session import materialize, run_together
+from lotledger.session import materialize, run_together, spread
 from lotledger.sources.landing import read_files, write_files
 from lotledger.sources.tables import store
 
@@ -61,7 +61,7 @@ def daily_run(
     files = read_files(warehouse.spark, folder)
     if packed_files:
         packed = read_files(warehouse.spark, packed_files)
-        loose = materialize(files)
+        loose = spread(materialize(files.hint("rebalance")))
         files = loose.unionByName(packed.join(loose, "file_name", "left_anti"))
     _, built = run_together(
         warehouse.spark,

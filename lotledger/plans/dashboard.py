@@ -19,7 +19,7 @@ PANELS = {
 
 def refresh_dashboard(history: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace each panel's data set under ``folder`` and return them as stored, by name."""
-    writes = [partial(store, report(history), f"{folder}/{name}") for name, report in PANELS.items()]
+    writes = [partial(store, panel(history), f"{folder}/{name}") for name, panel in PANELS.items()]
     return dict(zip(PANELS, run_together(history.sparkSession, *writes)))
 
 
@@ -27,7 +27,7 @@ def panel_entries(panels: dict[str, DataFrame]) -> DataFrame:
     """All panels in one shape that a chart can draw: panel, position, label and value."""
     metrics = panels["metrics"]
     to_the_second = F.substring(F.col("latest_snapshot").cast("string"), 1, 19)
-    figures = F.create_map(*[part for name in metrics.columns for part in (F.lit(name), F.col(name))])
+    figures = F.map_from_arrays(F.lit(metrics.columns), F.array(*metrics.columns))
     numbered_metrics = metrics.withColumn(
         "latest_snapshot", F.translate(to_the_second, "- :", "").cast("long")
     ).select(F.posexplode(figures))

@@ -11,7 +11,7 @@ from lotledger.schemas import RAW_FIELDS
 from lotledger.session import scratch_folder, spread
 from lotledger.sources import landing, merged_csv
 from lotledger.sources.inputs import input_path, read_history, read_input, read_raw_listings
-from lotledger.sources.tables import StoredTable, history_table
+from lotledger.sources.tables import history_table, summary_table
 
 
 def read_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,23 +58,24 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse,
         packed_files=input_path(data_dir, "capture_files"),
     )
-    return StoredTable(spark, warehouse.path("daily_summary"), load.DAILY_SUMMARY).read()
+    return warehouse.daily_summary.read()
 
 
 def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged records into a stored copy of the history, and return that copy."""
     history = history_table(spark, scratch_folder(spark, "snapshots"))
     history.overwrite(read_history(spark, data_dir))
-    load.upsert_snapshots(history, read_raw_listings(spark, data_dir))
+    load.upsert_snapshots(history, cleaning.build_snapshots(read_raw_listings(spark, data_dir)))
     return history.read()
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's summary, then restate and mark the days that the staged records touch."""
     history = read_history(spark, data_dir)
-    summary = load.summary_table(spark, scratch_folder(spark, "daily-summary"))
+    summary = summary_table(spark, scratch_folder(spark, "daily-summary"))
     summary.overwrite(daily_summary(history))
-    days = load.refresh_daily_summary(summary, history, read_raw_listings(spark, data_dir))
+    staged = cleaning.build_snapshots(read_raw_listings(spark, data_dir))
+    days = load.refresh_daily_summary(summary, history, staged)
     return summary.read().withColumn("refreshed", F.col("scraped_date").isin(days))
 
 

@@ -55,7 +55,7 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the dashboard's four data sets from one state of the history, and list their entries."""
+    """Store the dashboard's four data sets from one state of the history; list their entries."""
     history = probe_history(spark, input_path(data_dir, "listing_history"))
     panels = dashboard.refresh_dashboard(history, scratch_folder(spark, "dashboard"))
     return dashboard.panel_entries(panels)

@@ -89,6 +89,11 @@ def bidding_by_days_left(spark: SparkSession, data_dir: str) -> DataFrame:
     return auctions.bidding_by_days_left(read_history(spark, data_dir))
 
 
+def feed_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and week, the share of ended auctions that drew a bid, and their proceeds."""
+    return auctions.feed_sell_through(read_history(spark, data_dir))
+
+
 def plate_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that the two sites use for each plate."""
     return sites.plate_aliases(read_history(spark, data_dir))

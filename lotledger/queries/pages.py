@@ -27,6 +27,26 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_listings(spread(_pages(spark, data_dir)))
 
 
+def extract_auctions_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The auctions on layout A pages, with all six fields."""
+    return extraction.extract_section(spread(_pages(spark, data_dir)), LAYOUT_A, "auction")
+
+
+def extract_fixed_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed-price cards on layout A pages, with plate and price."""
+    return extraction.extract_section(spread(_pages(spark, data_dir)), LAYOUT_A, "fixed")
+
+
+def extract_auctions_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five auctions on each layout B page, with end date, offer and bids."""
+    return extraction.extract_section(spread(_pages(spark, data_dir)), LAYOUT_B, "auction")
+
+
+def extract_fixed_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed-price rows on layout B pages, with plate and price."""
+    return extraction.extract_section(spread(_pages(spark, data_dir)), LAYOUT_B, "fixed")
+
+
 def page_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's title, size and marker, which expose outage pages."""
     return health.page_profile(_pages(spark, data_dir))

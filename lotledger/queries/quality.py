@@ -68,6 +68,11 @@ def offer_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return auctions.offer_regressions(read_history(spark, data_dir))
 
 
+def short_raises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New bids that raised an offer by less than the auction's minimum increment."""
+    return auctions.short_raises(read_history(spark, data_dir))
+
+
 def cross_site_offer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer on the second site beside what the first last showed for the plate."""
     return sites.cross_site_offer_check(read_history(spark, data_dir))

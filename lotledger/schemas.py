@@ -47,6 +47,16 @@ HISTORY_KEY = ("source_file", "plate_number")
 # What identifies a capture; sorting by it gives time order.
 CAPTURE = ("scraped_at", "source_file")
 
+DAILY_SUMMARY = schema_of(
+    scraped_date=DATE,
+    rows_count=LONG,
+    unique_plates=LONG,
+    auction_rows=LONG,
+    fixed_price_rows=LONG,
+    avg_current_offer=DOUBLE,
+    max_current_offer=INT,
+)
+
 RAW_LISTINGS = schema_of(**dict.fromkeys(RAW_FIELDS, TEXT), source_path=TEXT, row_pos=LONG)
 CAPTURE_FILES = schema_of(file_name=TEXT, csv_text=TEXT, arrived_at=LOCAL_TIME)
 MERGED_EXPORTS = schema_of(export_id=LONG, downloaded_at=LOCAL_TIME, csv_text=TEXT)

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Capture files hold a few hundred bytes, so far more of them fit a task than Spark assumes.
     "spark.sql.files.openCostInBytes": "256k",
+    # A stream runs the same plans for every batch, and they outnumber the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lotledger.functions.times import week_start
 from lotledger.operators.joins import Lookup
-from lotledger.schemas import DATE, HISTORY, LONG
+from lotledger.schemas import DAILY_SUMMARY, DATE, HISTORY, LONG
 from lotledger.session import materialize
 from lotledger.sources.filesystem import Location
 
@@ -27,7 +27,7 @@ COMPLETE = "_COMPLETE"
 APPLIED = "_APPLIED"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(eq=False)
 class StoredTable:
     """A Parquet folder with a fixed schema, optionally partitioned by a date.
 
@@ -50,6 +50,7 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that were computed from other data."""
+        self.recover()
         self._writer(rows).mode("overwrite").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
@@ -65,6 +66,9 @@ class StoredTable:
         Spark swaps files in several steps, so the rows are first written to a journal, from which
         ``recover`` completes a swap that was interrupted.
         """
+        if not self.exists():
+            self.append(rows)
+            return
         entry = self._journal() / uuid.uuid4().hex
         self._placed(rows).write.parquet(str(entry))
         (entry / COMPLETE).touch()
@@ -81,10 +85,12 @@ class StoredTable:
         includes the partition column, other partitions are not even read. Merging the same rows
         again, also after a stop, leaves the same table.
         """
+        if self.partition is None:
+            raise ValueError(f"Only a partitioned table can be merged into: {self.path}")
+        self.recover()
         if not self.exists():
             self.append(rows)
             return
-        self.recover()
         rows = materialize(self._placed(rows))
         keys = Lookup((rows if replaced is None else replaced).select(*key).distinct(), key)
         date = F.col(self.partition)
@@ -124,8 +130,10 @@ class StoredTable:
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """The table's columns and, if it is derived, the partition column."""
-        derived = [] if self.partition_value is None else [self.partition_value.alias(self.partition)]
-        return rows.select(*self.schema.fieldNames(), *derived)
+        rows = rows.select(*self.schema.fieldNames())
+        if self.partition_value is None:
+            return rows
+        return rows.withColumn(self.partition, self.partition_value)
 
     def _scan(self, path: str) -> DataFrame:
         derived = [] if self.partition_value is None else [StructField(self.partition, DATE)]
@@ -142,6 +150,23 @@ class StoredTable:
         return writer.partitionBy(self.partition).option("partitionOverwriteMode", "static")
 
 
+class CalendarTable(StoredTable):
+    """Figures with a few rows for each ``day``, in one small partition per month."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column):
+        super().__init__(spark, path, schema, "month", F.trunc(day, "month"))
+        self.day = day
+
+    def replace_days(self, days: Collection[datetime.date], rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of ``days``. Other months are not touched."""
+        if not days:
+            return
+        self.recover()
+        months = list({day.replace(day=1) for day in days})
+        is_kept = F.col(self.partition).isin(months) & ~self.day.isin(list(days))
+        self.rewrite(self._scan(self.path).where(is_kept).unionByName(self._placed(rows)), months)
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """Rows that a stream adds batch by batch. A replayed batch replaces its own earlier rows.
@@ -189,6 +214,11 @@ def history_table(spark: SparkSession, path: str, schema: StructType = HISTORY)
     return StoredTable(spark, path, schema, "scraped_date")
 
 
+def summary_table(spark: SparkSession, path: str) -> CalendarTable:
+    """The stored daily summary."""
+    return CalendarTable(spark, path, DAILY_SUMMARY, F.col("scraped_date"))
+
+
 def store(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Write a result as a table, replacing an earlier one, and return the rows as stored."""
     table = StoredTable(rows.sparkSession, path, rows.schema, partition)

@@ -22,7 +22,9 @@ SESSIONS = schema_of(
     max_offer=INT,
     active_week=DATE,
 )
-MISMATCHES = schema_of(file_a=TEXT, plate_a=TEXT, offer_a=INT, file_b=TEXT, plate_b=TEXT, offer_b=INT)
+MISMATCHES = schema_of(
+    file_a=TEXT, plate_a=TEXT, offer_a=INT, file_b=TEXT, plate_b=TEXT, offer_b=INT
+)
 
 
 def follow_plate_state(history: DataFrame, target: Target) -> RunningJob:
@@ -41,12 +43,14 @@ def follow_plate_state(history: DataFrame, target: Target) -> RunningJob:
         newest["listing_type"].alias("listing_type"),
         newest["price"].alias("price"),
     )
-    table = StoredTable(
-        history.sparkSession, target.table, plates.schema, "active_week", week_start("last_seen")
-    )
+    spark = history.sparkSession
+    table = StoredTable(spark, target.table, plates.schema, "active_week", week_start("last_seen"))
+    changed = StoredTable(spark, target.state("changed"), plates.schema)
 
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        table.merge(changed, ["plate_number"])
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        # A stateful batch runs without adaptive execution, which the merge needs to size its files.
+        changed.overwrite(batch)
+        table.merge(changed.read(), ["plate_number"])
 
     return start(plates, target, apply_batch, table.read)
 
@@ -100,7 +104,8 @@ def follow_offer_mismatches(history: DataFrame, target: Target) -> RunningJob:
         logged.write(batch_id, batch)
         days = logged.days_of(batch_id)
         near = logged.read_days({day + datetime.timedelta(s) for day in days for s in (-1, 0, 1)})
-        new, old = near.where(F.col("batch_id") == batch_id), near.where(F.col("batch_id") < batch_id)
-        mismatches.write(batch_id, offer_mismatches(new, near).union(offer_mismatches(old, new)))
+        pairs = offer_mismatches(near).where(F.greatest("a.batch_id", "b.batch_id") == batch_id)
+        sides = [f"{side}.{name}" for side in "ab" for name in (*HISTORY_KEY, "current_offer")]
+        mismatches.write(batch_id, pairs.select(*sides).toDF(*MISMATCHES.fieldNames()))
 
     return start(offers, target, apply_batch, lambda: mismatches.read().drop("batch_id"))

@@ -4,17 +4,15 @@ Each batch logs its own partial totals, and then only the days that it touched a
 the log. Work per batch follows those days, not the length of the history.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.analytics.reports import plate_day_totals, summarize_days
 from lotledger.functions.times import capture_date, hour_start
 from lotledger.pages.health import is_outage
-from lotledger.plans.load import summary_table
-from lotledger.schemas import DOUBLE, LOCAL_TIME, LONG, TEXT, schema_of
-from lotledger.sources.tables import BatchLog, StoredTable
+from lotledger.schemas import AUCTION, DOUBLE, FIXED_PRICE, LOCAL_TIME, LONG, TEXT, schema_of
+from lotledger.sources.tables import BatchLog, CalendarTable, summary_table
 from lotledger.streaming.runner import RunningJob, Target, start
 
 HOURLY_OUTAGES = schema_of(
@@ -33,7 +31,7 @@ def follow_daily_summary(history: DataFrame, target: Target) -> RunningJob:
     """Keep the daily summary current, restating past days when their captures arrive late."""
     rows = history.select("scraped_date", "plate_number", "listing_type", "current_offer")
     summary = summary_table(history.sparkSession, target.table)
-    return _restate_days(rows, target, plate_day_totals, summarize_days, summary, ["scraped_date"])
+    return _restate_days(rows, target, _total_plates, _daily, summary)
 
 
 def follow_outages(pages: DataFrame, target: Target) -> RunningJob:
@@ -43,18 +41,13 @@ def follow_outages(pages: DataFrame, target: Target) -> RunningJob:
         hour_start("captured_at").alias("hour_start"),
         F.when(is_outage(), F.col("feed")).alias("feed_down"),
     )
-    month = F.trunc(capture_date("hour_start"), "month")
-    figures = StoredTable(pages.sparkSession, target.table, HOURLY_OUTAGES, "month", month)
-    return _restate_days(states, target, _count_pages, _hourly, figures, ["layout", "hour_start"])
+    day = capture_date("hour_start")
+    figures = CalendarTable(pages.sparkSession, target.table, HOURLY_OUTAGES, day)
+    return _restate_days(states, target, _count_pages, _hourly, figures)
 
 
 def _restate_days(
-    stream: DataFrame,
-    target: Target,
-    partial: Transform,
-    final: Transform,
-    table: StoredTable,
-    key: Sequence[str],
+    stream: DataFrame, target: Target, partial: Transform, final: Transform, table: CalendarTable
 ) -> RunningJob:
     """``partial`` reduces a batch to totals with a ``scraped_date``; ``final`` combines those."""
 
@@ -62,11 +55,34 @@ def _restate_days(
         totals = partial(batch)
         logged = BatchLog(table.spark, target.state("totals"), totals.schema, day="scraped_date")
         logged.write(batch_id, totals)
-        table.merge(final(logged.read_days(logged.days_of(batch_id))), key)
+        days = logged.days_of(batch_id)
+        table.replace_days(days, final(logged.read_days(days)))
 
     return start(stream, target, apply_batch, table.read)
 
 
+def _total_plates(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("scraped_date", "plate_number").agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("listing_type") == AUCTION).alias("auctions"),
+        F.count_if(F.col("listing_type") == FIXED_PRICE).alias("fixed_prices"),
+        F.count("current_offer").alias("offers"),
+        F.sum(F.col("current_offer").cast("double")).alias("offer_sum"),
+        F.max("current_offer").alias("max_offer"),
+    )
+
+
+def _daily(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("scraped_date").agg(
+        F.sum("rows").alias("rows_count"),
+        F.count_distinct("plate_number").alias("unique_plates"),
+        F.sum("auctions").alias("auction_rows"),
+        F.sum("fixed_prices").alias("fixed_price_rows"),
+        F.try_divide(F.sum("offer_sum"), F.sum("offers")).alias("avg_current_offer"),
+        F.max("max_offer").alias("max_current_offer"),
+    )
+
+
 def _count_pages(states: DataFrame) -> DataFrame:
     return states.groupBy(capture_date("hour_start").alias("scraped_date"), *states.columns).count()
 

@@ -51,4 +51,5 @@ def follow_top_final_prices(
         listed = top_list.read().select("plate_number", F.col("final_price").alias("current_offer"))
         top_list.rewrite(top_final_prices(listed.unionByName(batch), k))
 
-    return start(history.select("plate_number", "current_offer"), target, apply_batch, top_list.read)
+    offers = history.select("plate_number", "current_offer")
+    return start(offers, target, apply_batch, top_list.read)

@@ -22,7 +22,7 @@ NBSP = "\N{NO-BREAK SPACE}"
 BOM = "\N{BYTE ORDER MARK}"
 
 FEEDS = ["a", "a_side", "a_side_side", "b", "b_side", "c_x", "é_side", "d", "e_side"]
-NUMBERS = ["7", "07", "71", "72", "70", "777", "700", "789", "787", "123", "120", "000", "1234567890"]
+NUMBERS = "7 07 71 72 70 777 700 789 787 123 120 000 1234567890".split()
 AMOUNTS = [None, None, 0, 1, 50, 100, 100, 150, 150, 200, 1000, 1001, 15000, -5, 2**31 - 1]
 # Midnight and its neighbours, a time that daylight saving skips, and exact 12-hour steps.
 TIMES_OF_DAY = [
@@ -49,7 +49,8 @@ ODD_LABELS = [
 ]
 RAW_AMOUNTS = [
     *[None, "", " ", "N/A", f"{NBSP}none ", "\tN/A", "n/a\n", "soon", "５０", "0", "007"],
-    *["2'000", "SFr. 8'150", "-12.50", "1,5", "2147483647", "2147483648", "9" * 30, 'a"b', "1\r\n2"],
+    *["2'000", "SFr. 8'150", "-12.50", "1,5", "2147483647", "2147483648", "9" * 30],
+    *['a"b', "1\r\n2"],
 ]
 RAW_TIMES = [
     *[None, "", " null", "3 giorni 04:05:06", "1 giorno 00:00:30", "2\ngiorni", "123:45:67"],
@@ -108,7 +109,7 @@ def _history(choose):
 
 
 def _listing(choose, plate, at):
-    spelling = choose.choice([plate, plate, plate, f"ZZ {plate}", f"zz  {plate.lower()}"]) or "ZZ"
+    spelling = choose.choice([plate, plate, plate, f"ZZ {plate}", f"zz  {plate.lower()}"])
     end = datetime(2024, 3, 20, 21) + timedelta(8 * ((at.toordinal() + 2) // 8 - 92370))
     to_go = end - at + timedelta(seconds=choose.choice([0, 0, 60, 61, 600]))
     clock = f"{datetime.min + timedelta(seconds=to_go.seconds):%H:%M:%S}"
@@ -130,8 +131,9 @@ def _raw_listings(choose, history):
     names += [row[8] for row in choose.sample(history, 12)]
     # Every file of the first day comes again from a folder that dates it elsewhere.
     first_day = min(row[10] for row in history)
-    paths = {f"/backup/20240601_010101/{row[8]}" for row in history if row[10] == first_day}
-    folders = ["", "/in/", "/x_side_y/", "D:\\in\\", "/backup/20240601_010101/", "/20241301_000000/"]
+    backup = "/backup/20240601_010101/"
+    paths = {backup + row[8] for row in history if row[10] == first_day}
+    folders = ["", "/in/", "/x_side_y/", "D:\\in\\", backup, "/20241301_000000/"]
     paths |= {folder + name for name in names for folder in choose.sample(folders, 2)}
     rows = []
     for path in sorted(paths):
@@ -150,8 +152,9 @@ def _as_csv(choose, records):
 
 def _capture_files(choose):
     texts = ["", BOM, "\r\n\n", '""\n""', 'plate_number,x\n7"1,"a"b\n"open,\n1']
+    columns = [*RAW_FIELDS, "remark", "", "a,b", " time_to_go"]
     while len(texts) < 90:
-        header = choose.sample([*RAW_FIELDS, "remark", "", "a,b", " time_to_go"], choose.randint(4, 9))
+        header = choose.sample(columns, choose.randint(4, 9))
         header = choose.choice([RAW_FIELDS, header, [*map(str.upper, header), "plate_number"]])
         records = [dict(zip(RAW_FIELDS, _raw_record(choose))) for _ in range(choose.randint(0, 8))]
         lines = [[record.get(name.lower(), "x") for name in header] for record in records]
@@ -198,7 +201,8 @@ def _saved_pages(choose):
         html = choose.choice([html] * 4 + [None, markup.without_tbody(html), markup.shouted(html)])
         at = datetime(2024, 3, 31) + timedelta(choose.randrange(3)) + choose.choice(TIMES_OF_DAY)
         feed = choose.choice(["a", "_b 100%", "c:+é"]) + ("_side" if layout == "B" else "")
-        pages.append((page_id, choose.choice([None, "https://plates.example"]), html, at, layout, feed))
+        url = choose.choice([None, "https://plates.example"])
+        pages.append((page_id, url, html, at, layout, feed))
     return pages
 
 

@@ -8,6 +8,15 @@ import pytest
 from lotledger.session import build_session
 from tests import awkward
 
+# With inputs this small, nearly all time goes to the fixed cost of tasks, files and plans.
+SMALL_DATA_SETTINGS = {
+    "spark.default.parallelism": "2",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Europe/Zurich",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
+            **SMALL_DATA_SETTINGS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -30,7 +30,7 @@ def layout_a(auctions, fixed):
             f"<div>{_plate_box(plate)}<p>new<div>Price</div>{_each('div', others)}</div>"
             for plate, *others in fixed
         )
-        html += f"<div id='tabContent3'><div><div><div>{cards}</div></div><div>1/1</div></div></div>"
+        html += f"<div id='tabContent3'><div><div><div>{cards}</div></div><div>1</div></div></div>"
     return html
 
 

@@ -6,7 +6,7 @@ import pytest
 from lotledger.queries import builds, streams
 from lotledger.queries import pages as queries
 from lotledger.queries.catalog import sql_for
-from lotledger.schemas import RAW_LISTINGS
+from lotledger.schemas import RAW_FIELDS, RAW_LISTINGS
 from lotledger.sources.inputs import input_path
 from tests import awkward, brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over
@@ -97,3 +97,23 @@ def test_daily_run(spark, data_dir, pages, tmp_path):
     history = history_sql(landed | brute_force.captured_files(pages), tmp_path)
     sql = f"WITH summarized AS ({history}) FROM ({sql_for('parts/day_figures')})"
     assert_matches_sql(builds.daily_run(spark, data_dir), duckdb_over(data_dir), sql)
+
+
+@pytest.mark.parametrize(
+    "query, layout, section",
+    [
+        (queries.extract_auctions_a, "A", "auction"),
+        (queries.extract_fixed_a, "A", "fixed"),
+        (queries.extract_auctions_b, "B", "auction"),
+        (queries.extract_fixed_b, "B", "fixed"),
+    ],
+)
+def test_single_sections(spark, data_dir, pages, query, layout, section):
+    result = query(spark, data_dir)
+    expected = [
+        (page["page_id"], position, *[record[RAW_FIELDS.index(f)] for f in result.columns[2:]])
+        for page in pages
+        for position, (name, record) in enumerate(brute_force.listings(page), 1)
+        if (page["layout"], name) == (layout, section)
+    ]
+    assert_same_rows(result, expected)

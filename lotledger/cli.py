@@ -2,6 +2,7 @@
 
 import argparse
 import dataclasses
+import datetime
 import logging
 import sys
 from argparse import Namespace
@@ -17,10 +18,12 @@ from lotledger.queries.catalog import all_queries
 from lotledger.schemas import RAW_LISTINGS, SAVED_PAGES
 from lotledger.session import build_session, spread
 from lotledger.sources import landing, merged_csv, page_archive
+from lotledger.sources.filesystem import ForeignFiles
+from lotledger.sources.tables import StoredTable
 from lotledger.streaming.ingest import follow_files
 from lotledger.streaming.runner import Target
 
-_EXPECTED_ERRORS = (landing.NoCaptureFiles, build.UnstampedFile, console.SqlError)
+_EXPECTED_ERRORS = (landing.NoCaptureFiles, build.UnstampedFile, console.SqlError, ForeignFiles)
 
 _PATHS = {
     "pages": "Parquet table of saved pages, or the page archive",
@@ -85,6 +88,12 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     follow_files(landing.stream_files(spark, args.landing), target).query.awaitTermination()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Gather the small files that many loads have left in some days of a history table."""
+    columns = spark.read.parquet(args.table).schema
+    StoredTable(spark, args.table, columns, "scraped_date").compact(args.days)
+
+
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Replace a history table from staged records."""
     corrections = Corrections(**dict.fromkeys(args.correct, True))
@@ -186,6 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     command("follow", _follow, "landing", "table", "checkpoint").add_argument(
         "--every", help='keep running and look for files this often, such as "5 minutes"'
     )
+    command("compact", _compact, "table").add_argument(
+        "days", nargs="+", type=datetime.date.fromisoformat, help="days as yyyy-mm-dd"
+    )
     command("clean", _clean, "records", "table").add_argument(
         "--correct",
         nargs="+",

@@ -29,7 +29,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return (
         flagged.where(~(F.col("is_first") & is_valid()))
         .withColumns({"reason": reason, "plate_number": F.col("raw_plate")})
-        .select(*RAW_LISTINGS.fieldNames(), "reason")
+        .select(*RAW_LISTINGS.names, "reason")
     )
 
 

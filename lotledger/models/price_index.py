@@ -55,7 +55,7 @@ def repeat_sales_index(history: DataFrame) -> DataFrame:
         gains[earlier] -= resale.log_return
 
     index = pa.array(100 * np.exp(_week_levels(links, gains)), from_pandas=True)
-    table = pa.table([weeks, links.sum(axis=1), index], names=PRICE_INDEX.fieldNames())
+    table = pa.table([weeks, links.sum(axis=1), index], names=PRICE_INDEX.names)
     return spark.createDataFrame(table, PRICE_INDEX)
 
 

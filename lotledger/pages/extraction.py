@@ -62,7 +62,7 @@ def scan_sections(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
     return pages.mapInArrow(scan, StructType(kept + [StructField(s, _CELLS) for s in SECTIONS]))
 
 
-def read_pages_listings(
+def listings_per_page(
     pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS, limited: bool = True
 ) -> DataFrame:
     """One row per page, with what a capture reads from it in place of ``html``.
@@ -96,7 +96,7 @@ def section_limit(section: str, layouts: Sequence[Layout] = LAYOUTS) -> Column:
 
 
 def has_sections() -> Column:
-    """Whether a row of ``read_pages_listings`` is a working page rather than an outage."""
+    """Whether a row of ``listings_per_page`` is a working page rather than an outage."""
     return F.coalesce(*[f"{section}_present" for section in SECTIONS]).isNotNull()
 
 
@@ -104,7 +104,7 @@ def extract_listings(
     pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS, limited: bool = False
 ) -> DataFrame:
     """One row per listing, with its page, its section and its ``row_pos`` across both sections."""
-    read = read_pages_listings(
+    read = listings_per_page(
         pages_of(pages, layouts).select("page_id", "layout", "html"), layouts, limited
     )
     # The outer form spares Spark a filter that would build every array twice.
@@ -128,21 +128,21 @@ def pages_of(pages: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return pages.where(F.col("layout").isin([layout.name for layout in layouts]))
 
 
-def captures(read_pages: DataFrame, precedence: Sequence[Layout] = ()) -> DataFrame:
+def captures(read: DataFrame, precedence: Sequence[Layout] = ()) -> DataFrame:
     """The working pages with their ``file_name``, one per name.
 
     Of pages sharing a name, the layout that comes last in ``precedence`` wins, and then the page
     that was saved last.
     """
     name = snapshot_name("feed", F.col("captured_at"))
-    named = read_pages.where(has_sections()).withColumn("file_name", name)
+    named = read.where(has_sections()).withColumn("file_name", name)
     by_layout = [F.col("layout") != layout.name for layout in reversed(precedence)]
     return first_per_group(named, ["file_name"], [*by_layout, F.desc("page_id")])
 
 
-def skipped_pages(read_pages: DataFrame) -> DataFrame:
+def skipped_pages(read: DataFrame) -> DataFrame:
     """The pages that give no capture, because they have no source or neither section."""
-    return read_pages.where(~has_sections()).select(*SKIPPED_PAGES.fieldNames())
+    return read.where(~has_sections()).select(*SKIPPED_PAGES.names)
 
 
 def capture_files(page_captures: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -186,11 +186,15 @@ def _as_record(cells: Column, layouts: Sequence[Layout]) -> Column:
         if name == "plate_number":
             decorated = layout.isin([each.name for each in layouts if each.tidy_plates])
             text = F.when(decorated, normalize_label(text)).otherwise(text)
-        in_header = layout.isin([each.name for each in layouts if name in each.header])
-        fields.append(F.when(in_header, empty_to_null(text)).alias(name))
+        if lacking := [each.name for each in layouts if name not in each.header]:
+            text = F.when(~layout.isin(lacking), text)
+        fields.append(empty_to_null(text).alias(name))
     return F.struct(*fields)
 
 
 def _csv_text(layout: Layout) -> Column:
-    lines = F.transform("listings", lambda row: format_record(*[row[f] for f in layout.header]))
+    def line(record: Column) -> Column:
+        return format_record(F.array(*[record[name] for name in layout.header]))
+
+    lines = F.transform("listings", line)
     return F.concat(F.lit(",".join(layout.header) + LINE_END), F.array_join(lines, ""))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.times import capture_date
 from lotledger.operators.sequences import runs
-from lotledger.pages.extraction import read_pages_listings, section_limit
+from lotledger.pages.extraction import listings_per_page, section_limit
 from lotledger.pages.layouts import MARKER_A, MARKER_B, SECTIONS
 from lotledger.pages.markup import INVISIBLE, TAG_REST
 
@@ -51,7 +51,7 @@ def page_profile(pages: DataFrame, marker: str = MARKER_A) -> DataFrame:
 
 def page_listing_counts(pages: DataFrame) -> DataFrame:
     """How many auctions, and listings in all, a capture reads from each page; 0 in an outage."""
-    return read_pages_listings(pages.select("page_id", "layout", "html")).select(
+    return listings_per_page(pages.select("page_id", "layout", "html")).select(
         "page_id",
         F.col("auction_rows").cast("long"),
         (F.col("auction_rows") + F.col("fixed_rows")).cast("long").alias("total_rows"),
@@ -72,7 +72,7 @@ def page_extraction_losses(pages: DataFrame) -> DataFrame:
         for section in SECTIONS
     ]
     return (
-        read_pages_listings(pages.select("page_id", "layout", "html"))
+        listings_per_page(pages.select("page_id", "layout", "html"))
         .select("page_id", F.inline(F.array(*sections)))
         .where(F.col("rows_read") < F.col("rows_present"))
     )

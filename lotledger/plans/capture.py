@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from lotledger.pages.extraction import (
     capture_files,
     captures,
+    listings_per_page,
     pages_of,
-    read_pages_listings,
     skipped_pages,
 )
 from lotledger.pages.layouts import LAYOUTS, Layout
@@ -39,7 +39,7 @@ def capture_pages(
 
     Where pages of several layouts claim one name, the layout that is listed last wins.
     """
-    read = materialize(read_pages_listings(pages_of(pages, layouts), layouts))
+    read = materialize(listings_per_page(pages_of(pages, layouts), layouts))
     files = capture_files(captures(read, precedence=layouts), layouts)
     skipped = skipped_pages(read)
     written, passed_over = run_together(

@@ -42,7 +42,7 @@ HISTORY = schema_of(
     scraped_at=LOCAL_TIME,
     scraped_date=DATE,
 )
-HISTORY_COLUMNS = tuple(HISTORY.fieldNames())
+HISTORY_COLUMNS = tuple(HISTORY.names)
 HISTORY_KEY = ("source_file", "plate_number")
 # What identifies a capture; sorting by it gives time order.
 CAPTURE = ("scraped_at", "source_file")

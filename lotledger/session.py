@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A stream runs the same plans for every batch, and they outnumber the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column makes large plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,13 +1,21 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
+# What a folder that Spark wrote holds: parts, partition folders, markers and hidden files.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
+
+
+class ForeignFiles(FileExistsError):
+    """An output path holds files that are not the output of an earlier job."""
+
 
 class Location:
     """A file or folder, resolved with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -15,7 +23,9 @@ class Location:
         return self._files.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     @property
     def uri(self) -> str:
@@ -33,6 +43,16 @@ class Location:
         entries = self._files.listStatus(self._path) if self.is_folder() else []
         return [self / entry.getPath().getName() for entry in entries]
 
+    def count(self, pattern: str) -> int:
+        """How many entries below this folder match a glob pattern."""
+        return len(self._files.globStatus((self / pattern)._path) or ())
+
+    def check_replaceable(self) -> None:
+        """Raise unless this is absent or an earlier output; overwriting would delete anything."""
+        is_output = self.is_folder() and self.count("*") == self.count(_SPARK_OUTPUT)
+        if not is_output and self.exists():
+            raise ForeignFiles(f"Not replacing {self}: it holds files that no job wrote.")
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -41,5 +61,5 @@ class Location:
         self._files.create(self._path, True).close()
 
     def remove(self) -> None:
-        """Delete a scratch folder. Callers pass only folders that they have just made."""
+        """Delete a working folder. Only for one that the caller itself has just made."""
         self._files.delete(self._path, True)

@@ -1,15 +1,11 @@
 """The archive of page sources, from which chosen days can be extracted again."""
 
-import datetime
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lotledger.functions.times import capture_date
 from lotledger.schemas import DATE, SAVED_PAGES
-from lotledger.sources.tables import StoredTable, dates_in
+from lotledger.sources.tables import Dates, StoredTable, dates_in
 
 ARCHIVE = StructType([*SAVED_PAGES.fields, StructField("capture_date", DATE)])
 
@@ -24,12 +20,9 @@ def archive_pages(pages: DataFrame, path: str) -> None:
     archive.append(dated)
 
 
-def read_pages(
-    spark: SparkSession, path: str, days: Collection[datetime.date] | None = None
-) -> DataFrame:
+def read_pages(spark: SparkSession, path: str, days: Dates | None = None) -> DataFrame:
     """The archived pages. With ``days``, only those days' files are opened."""
-    pages = _archive(spark, path).read()
-    return pages if days is None else pages.where(F.col("capture_date").isin(list(days)))
+    return _archive(spark, path).read(days)
 
 
 def _archive(spark: SparkSession, path: str) -> StoredTable:

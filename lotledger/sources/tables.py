@@ -21,6 +21,8 @@ from lotledger.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
 
+Dates = Collection[datetime.date]
+
 # A table's journal lies beside it, where overwriting the table cannot reach it.
 JOURNAL_SUFFIX = ".journal"
 COMPLETE = "_COMPLETE"
@@ -44,12 +46,13 @@ class StoredTable:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
-    def read(self) -> DataFrame:
-        """The rows stored now, in schema order; none if nothing was written yet."""
-        return self._scan(self.path).select(*self.schema.fieldNames())
+    def read(self, partitions: Dates | None = None) -> DataFrame:
+        """The rows stored now, if any. With ``partitions``, the others are not even listed."""
+        return self._scan(self.path, partitions).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that were computed from other data."""
+        Location(self.spark, self.path).check_replaceable()
         self.recover()
         self._writer(rows).mode("overwrite").parquet(self.path)
 
@@ -60,7 +63,7 @@ class StoredTable:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.path)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[datetime.date] = ()) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Dates = ()) -> None:
         """Replace ``partitions``, or an unpartitioned table, with rows that may derive from it.
 
         Spark swaps files in several steps, so the rows are first written to a journal, from which
@@ -69,6 +72,7 @@ class StoredTable:
         if not self.exists():
             self.append(rows)
             return
+        Location(self.spark, self.path).check_replaceable()
         entry = self._journal() / uuid.uuid4().hex
         self._placed(rows).write.parquet(str(entry))
         (entry / COMPLETE).touch()
@@ -93,17 +97,21 @@ class StoredTable:
             return
         rows = materialize(self._placed(rows))
         keys = Lookup((rows if replaced is None else replaced).select(*key).distinct(), key)
-        date = F.col(self.partition)
-        stored = self._scan(self.path)
-        if self.partition in key:
-            stored = stored.where(date.isin(dates_in(keys.table, self.partition)))
+        searched = dates_in(keys.table, self.partition) if self.partition in key else None
+        stored = self._scan(self.path, searched)
 
         stored_keys = stored.select(*dict.fromkeys([*key, self.partition]))
         losing = dates_in(keys.join(stored_keys, "left_semi"), self.partition)
+        is_losing = F.col(self.partition).isin(losing)
         if losing:
-            kept = keys.join(stored.where(date.isin(losing)), "left_anti")
-            self.rewrite(kept.unionByName(rows.where(date.isin(losing))), losing)
-        self.append(rows.where(~date.isin(losing)))
+            kept = keys.join(stored.where(is_losing), "left_anti")
+            self.rewrite(kept.unionByName(rows.where(is_losing)), losing)
+        self.append(rows.where(~is_losing))
+
+    def compact(self, partitions: Dates) -> None:
+        """Gather the many small files that appends have left in some partitions."""
+        self.recover()
+        self.rewrite(self.read(partitions))
 
     def interrupted_rewrites(self) -> list[Location]:
         """Journal entries whose swap has not finished. While there is one, rows may be missing."""
@@ -130,17 +138,15 @@ class StoredTable:
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """The table's columns and, if it is derived, the partition column."""
-        rows = rows.select(*self.schema.fieldNames())
+        rows = rows.select(*self.schema.names)
         if self.partition_value is None:
             return rows
         return rows.withColumn(self.partition, self.partition_value)
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, path: str, partitions: Dates | None = None) -> DataFrame:
         derived = [] if self.partition_value is None else [StructField(self.partition, DATE)]
-        schema = StructType([*self.schema.fields, *derived])
-        if not Location(self.spark, path).exists():
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        folders = None if partitions is None else _folders(self.partition, partitions)
+        return _read(self.spark, path, StructType([*self.schema, *derived]), folders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition is None:
@@ -157,14 +163,14 @@ class CalendarTable(StoredTable):
         super().__init__(spark, path, schema, "month", F.trunc(day, "month"))
         self.day = day
 
-    def replace_days(self, days: Collection[datetime.date], rows: DataFrame) -> None:
+    def replace_days(self, days: Dates, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of ``days``. Other months are not touched."""
         if not days:
             return
         self.recover()
-        months = list({day.replace(day=1) for day in days})
-        is_kept = F.col(self.partition).isin(months) & ~self.day.isin(list(days))
-        self.rewrite(self._scan(self.path).where(is_kept).unionByName(self._placed(rows)), months)
+        months = {day.replace(day=1) for day in days}
+        other_days = self.read(months).where(~self.day.isin(list(days)))
+        self.rewrite(other_days.unionByName(rows), months)
 
 
 @dataclass(frozen=True)
@@ -181,7 +187,7 @@ class BatchLog:
     day: str | None = None
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        rows = rows.select(*self.schema.fieldNames(), F.lit(batch_id).alias("batch_id"))
+        rows = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
         if self.day:
             by_week = rows.withColumn("week", week_start(self.day)).hint("rebalance", "week")
             writer = by_week.sortWithinPartitions("week", "batch_id", self.day).write
@@ -192,26 +198,25 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """All rows with their ``batch_id``."""
-        return self._scan().drop("week")
+        return self._scan(None)
 
-    def read_days(self, days: Collection[datetime.date]) -> DataFrame:
+    def read_days(self, days: Dates) -> DataFrame:
         """The rows of some days, with their ``batch_id``."""
         weeks = {day - datetime.timedelta(day.weekday()) for day in days}
-        wanted = F.col("week").isin(list(weeks)) & F.col(self.day).isin(list(days))
-        return self._scan().where(wanted).drop("week")
+        return self._scan(_folders("week", weeks)).where(F.col(self.day).isin(list(days)))
 
     def days_of(self, batch_id: int) -> list[datetime.date]:
         """The days on which one batch has rows."""
-        return dates_in(self._scan().where(F.col("batch_id") == batch_id), self.day)
+        return dates_in(self._scan(f"week=*/batch_id={batch_id}"), self.day)
 
-    def _scan(self) -> DataFrame:
-        filing = [StructField("week", DATE), StructField("batch_id", LONG)]
-        return StoredTable(self.spark, self.path, StructType([*self.schema.fields, *filing])).read()
+    def _scan(self, folders: str | None) -> DataFrame:
+        schema = StructType([*self.schema, StructField("batch_id", LONG)])
+        return _read(self.spark, self.path, schema, folders).select(*schema.names)
 
 
-def history_table(spark: SparkSession, path: str, schema: StructType = HISTORY) -> StoredTable:
+def history_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored listing history, one partition per capture day."""
-    return StoredTable(spark, path, schema, "scraped_date")
+    return StoredTable(spark, path, HISTORY, "scraped_date")
 
 
 def summary_table(spark: SparkSession, path: str) -> CalendarTable:
@@ -235,3 +240,18 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises and prunes."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(*columns).limit(0)
+
+
+def _folders(column: str, dates: Dates) -> str:
+    """A glob pattern for the partition folders of some dates."""
+    return f"{column}={{{','.join(map(str, sorted(dates)))}}}"
+
+
+def _read(spark: SparkSession, root: str, schema: StructType, folders: str | None) -> DataFrame:
+    """A Parquet table, or just its ``folders`` that match a glob; no rows if there are none."""
+    location, reader = Location(spark, root), spark.read.schema(schema)
+    if folders is None and location.exists():
+        return reader.parquet(root)
+    if folders is not None and location.count(folders):
+        return reader.option("basePath", root).parquet(f"{root}/{folders}")
+    return empty_frame(spark, schema)

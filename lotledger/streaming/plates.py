@@ -106,6 +106,6 @@ def follow_offer_mismatches(history: DataFrame, target: Target) -> RunningJob:
         near = logged.read_days({day + datetime.timedelta(s) for day in days for s in (-1, 0, 1)})
         pairs = offer_mismatches(near).where(F.greatest("a.batch_id", "b.batch_id") == batch_id)
         sides = [f"{side}.{name}" for side in "ab" for name in (*HISTORY_KEY, "current_offer")]
-        mismatches.write(batch_id, pairs.select(*sides).toDF(*MISMATCHES.fieldNames()))
+        mismatches.write(batch_id, pairs.select(*sides).toDF(*MISMATCHES.names))
 
     return start(offers, target, apply_batch, lambda: mismatches.read().drop("batch_id"))

@@ -83,7 +83,7 @@ def write_tables(folder, seed=0, empty=False):
 
 def write_rows(path, rows, schema):
     """Write tuples as one Parquet file."""
-    records = [dict(zip(schema.fieldNames(), row)) for row in rows]
+    records = [dict(zip(schema.names, row)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
 
 

@@ -13,7 +13,6 @@ SMALL_DATA_SETTINGS = {
     "spark.default.parallelism": "2",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -27,7 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Zurich",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             **SMALL_DATA_SETTINGS,
         },
     )

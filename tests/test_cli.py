@@ -54,6 +54,7 @@ def test_stream_and_packed_build_give_the_same_table(spark, run, usual_dir, tmp_
 def test_commands_on_staged_records_and_downloads(spark, run, awkward_dir, tmp_path):
     records = input_path(awkward_dir, "raw_listings")
     assert "no_valid_stamp" in run("clean", records, tmp_path / "a", "--correct", "end_dates")
+    run("compact", tmp_path / "a", "2024-04-01")
     assert "end_date" in spark.read.parquet(str(tmp_path / "a")).columns
     assert "duplicate: " in run("quarantine", records, tmp_path / "b")
     assert "no valid stamp" in run("quarantine", records, tmp_path / "b", "--strict", status=1)

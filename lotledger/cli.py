@@ -8,6 +8,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.history.corrections import Corrections
@@ -18,12 +19,12 @@ from lotledger.queries.catalog import all_queries
 from lotledger.schemas import RAW_LISTINGS, SAVED_PAGES
 from lotledger.session import build_session, spread
 from lotledger.sources import landing, merged_csv, page_archive
-from lotledger.sources.filesystem import ForeignFiles
 from lotledger.sources.tables import StoredTable
 from lotledger.streaming.ingest import follow_files
 from lotledger.streaming.runner import Target
 
-_EXPECTED_ERRORS = (landing.NoCaptureFiles, build.UnstampedFile, console.SqlError, ForeignFiles)
+# Problems with the user's paths, files or SQL, for which a message helps more than a traceback.
+_EXPECTED_ERRORS = (OSError, AnalysisException, build.UnstampedFile, console.SqlError)
 
 _PATHS = {
     "pages": "Parquet table of saved pages, or the page archive",

@@ -4,6 +4,9 @@ Capture times have no zone. Spark's ``date_trunc``, ``date_format`` and ``timest
 convert them through the session's zone, so these expressions use casts and intervals instead.
 """
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +41,11 @@ def capture_date(time: Column | str) -> Column:
     return F.to_date(time)
 
 
+def is_one_of(day: Column, days: Iterable[datetime.date]) -> Column:
+    """Whether a date is among ``days``. They travel as text, which also works before year 1000."""
+    return day.isin([each.isoformat() for each in days])
+
+
 def week_start(time: Column | str) -> Column:
     """The Monday on or before a date or local time."""
     return F.trunc(capture_date(time), "week")

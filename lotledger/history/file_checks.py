@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.csv import header_names, split_fields, split_records
 from lotledger.functions.files import capture_time, is_csv_name
 from lotledger.functions.times import HOUR, capture_date, seconds_between
+from lotledger.operators.projection import with_costly_columns
 from lotledger.operators.quantiles import exact_quantiles
 from lotledger.schemas import RAW_FIELDS
 
@@ -42,16 +43,16 @@ def capture_file_audit(files: DataFrame) -> DataFrame:
 
 def header_drift(files: DataFrame) -> DataFrame:
     """The header variants in use, when each was seen, and how it departs from the six fields."""
-    header = F.array_join(header_names(split_records(F.col("csv_text"))), ",")
+    header = F.lower(F.array_join(header_names(split_records(F.col("csv_text"))), ","))
     variants = (
-        files.where(is_csv_name())
-        .groupBy(header.alias("header"))
+        with_costly_columns(files.where(is_csv_name()), {"header": header})
+        .where(F.col("header").isNotNull())
+        .groupBy("header")
         .agg(
             F.count("*").alias("files"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.max("arrived_at").alias("last_arrived_at"),
         )
-        .where(F.col("header").isNotNull())
     )
     known, present = F.lit(list(RAW_FIELDS)), F.split("header", ",")
     return variants.withColumns(
@@ -65,8 +66,7 @@ def header_drift(files: DataFrame) -> DataFrame:
 def late_file_report(files: DataFrame) -> DataFrame:
     """Per capture day, how long its files took to land and when the last of them did."""
     arrivals = (
-        files.where(is_csv_name())
-        .withColumn("stamp", capture_time("file_name"))
+        with_costly_columns(files.where(is_csv_name()), {"stamp": capture_time("file_name")})
         .where(F.col("stamp").isNotNull())
         .select(
             capture_date("stamp").alias("capture_date"),

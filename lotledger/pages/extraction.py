@@ -37,25 +37,22 @@ def scan_sections(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
 
     An array is null if the page lacks that section, and an entry is null if it lacks a cell.
     """
-    paths = {
-        (layout.name, section): _compile(getattr(layout, section))
+    routes = {
+        layout.name: {section: _compile(getattr(layout, section)) for section in SECTIONS}
         for layout in layouts
-        for section in SECTIONS
     }
     cells_type = pa.list_(pa.struct([(name, pa.string()) for name in RAW_FIELDS]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {section: [] for section in SECTIONS}
-            for layout, source in zip(batch["layout"].to_pylist(), batch["html"]):
-                elements = markup.elements_by_id(source.as_py() or "")
-                for section, listings in found.items():
-                    container, *route = paths.get((layout, section), [None])
-                    element = container and elements.get(container)
-                    listings.append(element and markup.read_listings(element, *route))
+            found = [
+                markup.read_sections(source.as_py() or "", routes.get(layout.as_py(), {}))
+                for layout, source in zip(batch["layout"], batch["html"])
+            ]
             result = batch.drop_columns("html")
-            for section, listings in found.items():
-                result = result.append_column(section, pa.array(listings, cells_type))
+            for section in SECTIONS:
+                listings = pa.array([page.get(section) for page in found], cells_type)
+                result = result.append_column(section, listings)
             yield result
 
     kept = [field for field in pages.schema if field.name != "html"]
@@ -172,7 +169,7 @@ def first_cell_reading(readings: DataFrame) -> DataFrame:
     )
 
 
-def _compile(section: Section) -> tuple:
+def _compile(section: Section) -> markup.Route:
     cells = {field: markup.compile_path(path) for field, path in section.cells.items()}
     return section.container, markup.compile_path(section.rows), section.stride, cells
 

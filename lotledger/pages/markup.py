@@ -11,6 +11,10 @@ from html import unescape
 # An element is its tag and its children. A piece of text is a child without a tag.
 Element = tuple[str | None, list | str]
 Path = tuple[tuple[str, int], ...]
+# How to read a section: its container's id, the path to its rows, their stride, and cell paths.
+Route = tuple[str, Path, int, Mapping[str, Path]]
+# A listing's cell texts by field, or None if it lacks a cell.
+Listing = dict[str, str] | None
 
 # These pieces mean the same to Python's and to Java's regular expressions. Both follow a "<".
 TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?"""
@@ -44,7 +48,17 @@ def compile_path(path: str) -> Path:
     return tuple((tag, int(place or 0)) for tag, place in re.findall(r"(\w+)(?:\[(\d+)\])?", path))
 
 
-def elements_by_id(source: str) -> dict[str, Element]:
+def read_sections(source: str, routes: Mapping[str, Route]) -> dict[str, list[Listing]]:
+    """The listings of each section that a page has."""
+    elements = _elements_by_id(source)
+    return {
+        name: [_read_cells(row, cells) for row in _rows(elements[container], rows)[::stride]]
+        for name, (container, rows, stride, cells) in routes.items()
+        if container in elements
+    }
+
+
+def _elements_by_id(source: str) -> dict[str, Element]:
     """Parse a page and return the first element of each id."""
     found = {}
     top = ("", [])
@@ -74,15 +88,12 @@ def elements_by_id(source: str) -> dict[str, Element]:
     return found
 
 
-def read_listings(
-    container: Element, rows: Path, stride: int, cells: Mapping[str, Path]
-) -> list[dict[str, str] | None]:
-    """The cell texts of every listing in a section, with None for a listing that lacks a cell."""
+def _rows(container: Element, path: Path) -> list[Element]:
+    """Rows 1, 2, 3 and so on. Where the path forks, row n is the first n-th row in the page."""
     found = []
-    for parent in _select(container, rows[:-1]):
-        # Where the path forks, row n is the first n-th row in the page.
-        found += _select(parent, rows[-1:])[len(found) :]
-    return [_read_cells(row, cells) for row in found[::stride]]
+    for parent in _select(container, path[:-1]):
+        found += _select(parent, path[-1:])[len(found) :]
+    return found
 
 
 def _close(stack: list[Element], tag: str) -> None:
@@ -100,7 +111,7 @@ def _id_in(attributes: str) -> str:
     return ""
 
 
-def _read_cells(row: Element, cells: Mapping[str, Path]) -> dict[str, str] | None:
+def _read_cells(row: Element, cells: Mapping[str, Path]) -> Listing:
     hits = {field: _select(row, path) for field, path in cells.items()}
     return {field: _text(hit[0]) for field, hit in hits.items()} if all(hits.values()) else None
 

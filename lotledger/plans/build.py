@@ -52,8 +52,7 @@ def build_history(
         lambda: store(history, table_path, "scraped_date"),
         lambda: count_unstamped(raw),
     )
-    log.info("Built %s; %d records had no valid stamp", table_path, unstamped)
-    return Stored(rows, {"no_valid_stamp": unstamped})
+    return _reported(table_path, rows, {"no_valid_stamp": unstamped})
 
 
 def rebuild(files: DataFrame, warehouse: Warehouse) -> BuildReport:
@@ -79,12 +78,11 @@ def quarantine(raw: DataFrame, table_path: str, strict: bool = False) -> Stored:
     If ``strict``, a file without a valid stamp then raises ``UnstampedFile``.
     """
     rows = store(rejected_rows(raw), table_path)
-    by_reason = dict(sorted(rows.groupBy("reason").count().collect()))
-    log.info("Quarantined in %s: %s", table_path, by_reason)
-    if strict and any(reason in by_reason for reason in STAMP_REASONS):
+    stored = _reported(table_path, rows, dict(sorted(rows.groupBy("reason").count().collect())))
+    if strict and any(reason in stored.set_aside for reason in STAMP_REASONS):
         example = rows.where(F.col("reason").isin(*STAMP_REASONS)).first().source_path
         raise UnstampedFile(f"{example} has no valid stamp; {table_path} lists all such records.")
-    return Stored(rows, by_reason)
+    return stored
 
 
 def restore_history(downloads: DataFrame, table_path: str) -> Stored:
@@ -95,5 +93,10 @@ def restore_history(downloads: DataFrame, table_path: str) -> Stored:
         lambda: store(newest_downloaded(records), table_path, "scraped_date"),
         records.where(~is_complete()).count,
     )
-    log.info("Restored %s; %d records were incomplete", table_path, incomplete)
-    return Stored(rows, {"incomplete": incomplete})
+    return _reported(table_path, rows, {"incomplete": incomplete})
+
+
+def _reported(table_path: str, rows: DataFrame, set_aside: dict[str, int]) -> Stored:
+    level = logging.WARNING if any(set_aside.values()) else logging.INFO
+    log.log(level, "Wrote %s; records set aside: %s", table_path, set_aside)
+    return Stored(rows, set_aside)

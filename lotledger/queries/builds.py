@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.analytics.reports import daily_summary
+from lotledger.functions.times import is_one_of
 from lotledger.history import cleaning, corrections
 from lotledger.plans import build, capture, load
 from lotledger.plans.warehouse import Warehouse, open_snapshots
@@ -76,7 +77,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summary.overwrite(daily_summary(history))
     staged = cleaning.build_snapshots(read_raw_listings(spark, data_dir))
     days = load.refresh_daily_summary(summary, history, staged)
-    return summary.read().withColumn("refreshed", F.col("scraped_date").isin(days))
+    return summary.read().withColumn("refreshed", is_one_of(F.col("scraped_date"), days))
 
 
 def export_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results never depend on these settings; they only make the jobs cheaper to run.
+# The jobs run in any session; these settings only make them cheaper.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # State that grows with the number of plates belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Capture files hold a few hundred bytes, so far more of them fit a task than Spark assumes.
     "spark.sql.files.openCostInBytes": "256k",
     # A stream runs the same plans for every batch, and they outnumber the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Plates are ASCII, and loading ICU's case tables takes every JVM several seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import copy
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # What a folder that Spark wrote holds: parts, partition folders, markers and hidden files.
@@ -23,9 +25,7 @@ class Location:
         return self._files.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> "Location":
-        child = copy.copy(self)
-        child._path = self._path.suffix(f"/{name}")
-        return child
+        return self._at(self._path.suffix(f"/{name}"))
 
     @property
     def uri(self) -> str:
@@ -35,22 +35,16 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._files.isDirectory(self._path)
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
 
-    def children(self) -> list["Location"]:
-        """The entries of a small folder; none if this is not a folder."""
-        entries = self._files.listStatus(self._path) if self.is_folder() else []
-        return [self / entry.getPath().getName() for entry in entries]
-
-    def count(self, pattern: str) -> int:
-        """How many entries below this folder match a glob pattern."""
-        return len(self._files.globStatus((self / pattern)._path) or ())
+    def glob(self, pattern: str) -> list["Location"]:
+        """The entries below this folder that match a glob pattern."""
+        return [self._at(entry.getPath()) for entry in self._matches(pattern)]
 
     def check_replaceable(self) -> None:
         """Raise unless this is absent or an earlier output; overwriting would delete anything."""
-        is_output = self.is_folder() and self.count("*") == self.count(_SPARK_OUTPUT)
-        if not is_output and self.exists():
+        if self.is_file() or len(self._matches("*")) > len(self._matches(_SPARK_OUTPUT)):
             raise ForeignFiles(f"Not replacing {self}: it holds files that no job wrote.")
 
     def make_folder(self) -> None:
@@ -63,3 +57,11 @@ class Location:
     def remove(self) -> None:
         """Delete a working folder. Only for one that the caller itself has just made."""
         self._files.delete(self._path, True)
+
+    def _at(self, path: JavaObject) -> "Location":
+        other = copy.copy(self)
+        other._path = path
+        return other
+
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._files.globStatus((self / pattern)._path) or ()

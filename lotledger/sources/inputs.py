@@ -55,7 +55,7 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a Parquet file, or the files that appear in a folder."""
-    if not Location(spark, path).is_folder():
+    if Location(spark, path).is_file():
         # The file source takes a single file only as a glob.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lotledger.functions.times import week_start
+from lotledger.functions.times import is_one_of, week_start
 from lotledger.operators.joins import Lookup
 from lotledger.schemas import DAILY_SUMMARY, DATE, HISTORY, LONG
 from lotledger.session import materialize
@@ -102,7 +102,7 @@ class StoredTable:
 
         stored_keys = stored.select(*dict.fromkeys([*key, self.partition]))
         losing = dates_in(keys.join(stored_keys, "left_semi"), self.partition)
-        is_losing = F.col(self.partition).isin(losing)
+        is_losing = is_one_of(F.col(self.partition), losing)
         if losing:
             kept = keys.join(stored.where(is_losing), "left_anti")
             self.rewrite(kept.unionByName(rows.where(is_losing)), losing)
@@ -115,7 +115,7 @@ class StoredTable:
 
     def interrupted_rewrites(self) -> list[Location]:
         """Journal entries whose swap has not finished. While there is one, rows may be missing."""
-        entries = self._journal().children()
+        entries = self._journal().glob("*")
         return [e for e in entries if (e / COMPLETE).exists() and not (e / APPLIED).exists()]
 
     def recover(self) -> None:
@@ -169,7 +169,7 @@ class CalendarTable(StoredTable):
             return
         self.recover()
         months = {day.replace(day=1) for day in days}
-        other_days = self.read(months).where(~self.day.isin(list(days)))
+        other_days = self.read(months).where(~is_one_of(self.day, days))
         self.rewrite(other_days.unionByName(rows), months)
 
 
@@ -203,7 +203,7 @@ class BatchLog:
     def read_days(self, days: Dates) -> DataFrame:
         """The rows of some days, with their ``batch_id``."""
         weeks = {day - datetime.timedelta(day.weekday()) for day in days}
-        return self._scan(_folders("week", weeks)).where(F.col(self.day).isin(list(days)))
+        return self._scan(_folders("week", weeks)).where(is_one_of(F.col(self.day), days))
 
     def days_of(self, batch_id: int) -> list[datetime.date]:
         """The days on which one batch has rows."""
@@ -252,6 +252,6 @@ def _read(spark: SparkSession, root: str, schema: StructType, folders: str | Non
     location, reader = Location(spark, root), spark.read.schema(schema)
     if folders is None and location.exists():
         return reader.parquet(root)
-    if folders is not None and location.count(folders):
-        return reader.option("basePath", root).parquet(f"{root}/{folders}")
+    if folders is not None and (found := location.glob(folders)):
+        return reader.option("basePath", root).parquet(*map(str, found))
     return empty_frame(spark, schema)

@@ -58,7 +58,7 @@ RAW_TIMES = [
 ]
 RAW_PLATES = [None, "", "--", "N/A", "ZZ", "71", " 71", "ZZ 71", "zz • 71", "7é1", "QX9", "qx9"]
 STAMPS = [
-    *["20240331_023000", "20240401_000000", "20240402_120000", "20240403_235959"],
+    *["20240331_023000", "20240401_000000", "00010101_000000", "99991231_235959"],
     *["20240230_120000", "20240401_120060", "20240401_240000", "00000101_000000", "manual"],
 ]
 
@@ -152,7 +152,7 @@ def _as_csv(choose, records):
 
 def _capture_files(choose):
     texts = ["", BOM, "\r\n\n", '""\n""', 'plate_number,x\n7"1,"a"b\n"open,\n1']
-    columns = [*RAW_FIELDS, "remark", "", "a,b", " time_to_go"]
+    columns = [*RAW_FIELDS, "Éclat", "", "a,b", " time_to_go"]
     while len(texts) < 90:
         header = choose.sample(columns, choose.randint(4, 9))
         header = choose.choice([RAW_FIELDS, header, [*map(str.upper, header), "plate_number"]])

@@ -15,9 +15,8 @@ from tests.rows import pages, saved_page
 
 
 def cell_texts(html, rows="table/tbody/tr", cell="td[2]"):
-    container = parser.elements_by_id(html)["x"]
-    paths = {"cell": parser.compile_path(cell)}
-    listings = parser.read_listings(container, parser.compile_path(rows), 1, paths)
+    route = "x", parser.compile_path(rows), 1, {"cell": parser.compile_path(cell)}
+    listings = parser.read_sections(html, {"only": route})["only"]
     return [listing and listing["cell"] for listing in listings]
 
 

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.history.corrections import Corrections
+from lotledger.history.file_checks import capture_file_audit
 from lotledger.pages.layouts import LAYOUTS
 from lotledger.plans import build, capture, console, dashboard, load
 from lotledger.plans.warehouse import Warehouse
@@ -64,6 +65,12 @@ def _capture(spark: SparkSession, args: Namespace) -> None:
     _print_capture(capture.capture_pages(_pages(spark, args), args.landing, layouts))
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """List the files of a landing folder that have a defect."""
+    audit = capture_file_audit(landing.read_files(spark, args.landing))
+    _deliver(audit.where(audit.status != "ok"), args)
+
+
 def _pack(spark: SparkSession, args: Namespace) -> None:
     """Copy the loose files of a landing folder into a new Parquet table."""
     landing.read_files(spark, args.landing).hint("rebalance").write.parquet(args.packed)
@@ -188,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     command("capture", _capture, "pages", "landing").add_argument(
         "--layout", choices=[layout.name for layout in LAYOUTS], help="capture only this site"
     )
+    audit = command("audit", _audit, "landing")
     command("pack", _pack, "landing", "packed")
     command("build", _build, "landing", "warehouse")
     command("daily", _daily, "pages", "landing", "warehouse").add_argument(
@@ -219,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("question", nargs="?", default=console.DEFAULT_QUESTION, help="Spark SQL")
     query = command("query", _query, "data")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    for subparser in (sql, query):
+    for subparser in (audit, sql, query):
         subparser.add_argument("--show", type=int, default=120, help="rows to print")
         subparser.add_argument("--save", help="write all rows to this new Parquet folder instead")
     return parser

@@ -34,7 +34,8 @@ def flag_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Keep all rows and add ``is_first``, which is true for exactly one row of each group.
 
     Rows first compete within their input partition, and only the winners meet in their group, so
-    even a flood of identical copies is never gathered in one task.
+    even a flood of identical copies is never gathered in one task. A retried task must see the
+    same partition again, as it does when reading files or a checkpoint.
     """
     heat = Window.partitionBy(*keys, "_heat").orderBy(*order)
     wins = F.row_number().over(heat) == 1

@@ -22,6 +22,17 @@ def test_build_without_csv_exits_with_status_one(run, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+def test_absent_warehouse_gives_a_message(run, tmp_path):
+    assert "PATH_NOT_FOUND" in run("sql", tmp_path / "absent", status=1)
+
+
+def test_audit_lists_only_files_with_a_defect(run, tmp_path):
+    for name in ("good_20240301_080000.csv", "manual.csv"):
+        (tmp_path / name).write_text("plate_number\n7\n")
+    report = run("audit", tmp_path)
+    assert "no_stamp" in report and "good" not in report
+
+
 def test_from_pages_to_answers(spark, run, usual_dir, tmp_path):
     archive, landing, warehouse = (tmp_path / name for name in ("archive", "landing", "warehouse"))
     run("archive", input_path(usual_dir, "saved_pages"), archive)

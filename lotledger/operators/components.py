@@ -5,45 +5,46 @@ a constant factor whatever its shape, so even a long chain needs only logarithmi
 (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.joins import Lookup, lookup_join
-from lotledger.schemas import schema_of
 from lotledger.session import materialize
 
-# A remainder of at most this many edges, some megabytes, is not worth further passes.
-FINISH_EDGES = 100_000
+_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges (``node``, ``other``) with a ``component``.
 
     The label is an arbitrary node of the component. Nodes without an edge to another node are
     left out.
     """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     passes = []
-    edges = _simplify(edges)
-    while edges.count() > finish_edges:
-        leaders = Lookup(_choose_leaders(edges, seed=len(passes)), ["node"])
+    edges = materialize(_simplify(edges))
+    while remaining := edges.count():
+        # The number of tasks, and so of checkpoint files, shrinks with the graph.
+        tasks = max(cores, remaining // _EDGES_PER_TASK)
+        edges = edges.coalesce(tasks)
+        # Under the same hash, a second pass folds a star of any size into one node.
+        leaders = Lookup(_choose_leaders(edges, seed=len(passes) // 2).coalesce(tasks), ["node"])
         passes.append(leaders.table)
-        edges = _simplify(_move_end(_move_end(edges, leaders), leaders))
+        contracted = _simplify(_move_end(_move_end(edges, leaders), leaders))
+        edges = materialize(contracted.coalesce(tasks))
 
-    labels = _finish(edges)
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         by_leader = labels.withColumnRenamed("node", "leader")
-        labels = lookup_join(leaders, by_leader, ["leader"], "left").select(
+        labels = lookup_join(leaders, by_leader, ["leader"], "left", salt_by=["node"]).select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return labels
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
-    """Drop loops and repeated edges, and cut the lineage."""
-    return materialize(
+    """Drop loops and repeated edges."""
+    return (
         edges.where(F.col("node") != F.col("other"))
         .select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
         .distinct()
@@ -62,25 +63,5 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _move_end(edges: DataFrame, leaders: Lookup) -> DataFrame:
     """Move each edge's first end to its leader and turn the edge around."""
-    return leaders.join(edges).select(F.col("other").alias("node"), F.col("leader").alias("other"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over a remainder whose size the caller has checked."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for node, other in zip(batch["node"], batch["other"]):
-                parents[root(other)] = root(node)
-        yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "component"])
-
-    node_type = edges.schema["node"].dataType
-    return edges.coalesce(1).mapInPandas(label, schema_of(node=node_type, component=node_type))
+    moved = leaders.join(edges, salt_by=["other"])
+    return moved.select(F.col("other").alias("node"), F.col("leader").alias("other"))

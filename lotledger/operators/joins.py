@@ -38,18 +38,22 @@ class Lookup:
         self.table = materialize(table)
         self.is_small = size_in_bytes(self.table) <= limit
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", salt_by: Sequence[str] = ()) -> DataFrame:
         """Join ``rows`` (left) to the table; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        return salted_join(rows, self.table, self.keys, how, salt_by)
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``Lookup`` that is needed only once."""
-    return Lookup(table, keys).join(rows, how)
+    return Lookup(table, keys).join(rows, how, salt_by)
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -62,12 +66,17 @@ def size_in_bytes(table: DataFrame) -> int:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle join that splits each hot key into parts of ``spark.lotledger.rowsPerSalt`` rows.
 
-    Only the hot keys' rows of ``table`` are replicated. The list of hot keys is what gets
-    broadcast, and it never exceeds ``MAX_HOT_KEYS`` rows.
+    A row's part follows from the columns ``salt_by``, which should vary within a key, and from its
+    input partition, which parts even identical rows. Only the hot keys' rows of ``table`` are
+    replicated. The list of hot keys is what gets broadcast; it never exceeds ``MAX_HOT_KEYS`` rows.
     """
     keys = list(keys)
     rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING, DEFAULT_ROWS_PER_SALT)
@@ -81,8 +90,9 @@ def salted_join(
         .select(*keys, salts.alias("_salts"))
     )
     salt_count = F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *salt_by), salt_count)
     split = rows.join(F.broadcast(hot_keys), keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salt_count).alias("_salt")
+        *rows.columns, salt.alias("_salt")
     )
     replicated = table.join(F.broadcast(hot_keys), keys, "left").select(
         *table.columns, F.explode(F.sequence(F.lit(0), salt_count - 1)).alias("_salt")

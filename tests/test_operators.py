@@ -112,11 +112,19 @@ def test_salted_join_equals_a_plain_join(spark, events, configure, many_tasks, h
 def test_salted_join_spreads_a_hot_key(events, configure, many_tasks):
     configure({joins.ROWS_PER_SALT_SETTING: "5"})
     hot = events.where(F.col("key") == "hot")
-    joined = joins.salted_join(hot, hot.groupBy("key").max("time"), ["key"])
+    joined = joins.salted_join(hot, hot.groupBy("key").max("time"), ["key"], salt_by=["time"])
     per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < hot.count() / 3
 
 
+def test_salted_join_spreads_identical_rows(spark, configure, many_tasks):
+    configure({joins.ROWS_PER_SALT_SETTING: "50"})
+    identical = spark.range(0, 4000, numPartitions=40).select(F.expr("id div 4000").alias("key"))
+    joined = joins.salted_join(identical, spark.range(2).toDF("key"), ["key"])
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) < 4000 / 3
+
+
 def test_lookup_is_broadcast_only_while_it_fits(spark, events, configure, many_tasks):
     configure({joins.BROADCAST_SETTING: "1000"})
     narrow, wide = (frame(spark, [("hot", "x" * n)], "key string, note string") for n in (9, 999))
@@ -129,11 +137,10 @@ def test_costly_column_is_computed_once(events):
     assert plan_of(rows.where(F.col("letter") != "")).count("regexp_extract") == 1
 
 
-@pytest.mark.parametrize("finish_edges", [0, 30, 1000])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, finish_edges):
+def test_components_of_a_chain_a_star_and_a_cycle(spark):
     chain = random.Random(2).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *[(200, leaf) for leaf in range(201, 260)]]
     edges += [(300, 301), (301, 302), (302, 300), (301, 300), (400, 400)]
-    labels = connected_components(frame(spark, edges, "node long, other long"), finish_edges)
+    labels = connected_components(frame(spark, edges, "node long, other long"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(row[1] for row in groups) == [[*range(100)], [*range(200, 260)], [300, 301, 302]]

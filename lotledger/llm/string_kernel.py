@@ -14,7 +14,7 @@ import numpy as np
 from lotledger.llm.buffers import equal_runs, offsets_of, owners_of, ranges, reduce_segments
 
 GAP_DECAY = 0.75
-MAX_GAPS = 3
+MAX_GAPS = 2
 DEGREE = 2
 
 # The second and third character of each kind of subsequence, counted from the first.

@@ -8,23 +8,29 @@ text into its score.
 The model is fitted on a bounded sample of labelled texts, broadcast, and applied to whole texts.
 """
 
+import random
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.buffers import chunks, equal_runs, offsets_of, owners_of, ranges, reduce_segments
+from lotledger.llm.buffers import equal_runs, offsets_of, owners_of, ranges, reduce_segments
 from lotledger.llm.execution import annotate, share, store
 from lotledger.llm.sentence_svm import Sentences, SentenceSvm, fit_svm, split_sentences
 from lotledger.llm.string_kernel import LandmarkKernel
 
-_CALIBRATION_FOLDS = 3
+_COMMON_WORDS = 15_000
+_SPARE_RIVALS = 64
 # A cue is this many times as common in toxic as in clean texts.
 _MIN_LIFT = 6
 # Each cue that a text holds leaves it this share of its say in choosing the next.
 _COVERED_SHARE = 0.5
+# So many texts may be labelled toxic for no visible reason without flattening the curve.
+_UNEXPLAINED_SHARE = 0.005
 
 
 @dataclass(frozen=True)
@@ -34,8 +40,9 @@ class Training:
     max_documents: int = 4000
     max_bytes: int = 8 * 1024**2
     max_sentence_words: int = 100_000
-    landmarks: int = 384
-    cost: float = 1.0
+    max_cues: int = 256
+    cost: float = 4.0
+    disguised_share: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -47,7 +54,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; 0 for one without words."""
-        pooled = _pool_margins(self.svm, texts)
+        pooled = _pool_margins(self.svm, split_sentences(texts))
         return np.where(pooled[:, -1] > 0, _logistic(pooled @ self.curve), 0.0)
 
 
@@ -82,21 +89,24 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_model(
     texts: pa.Array, is_toxic: np.ndarray, toxic_share: float, training: Training = Training()
 ) -> ToxicityModel:
-    """Fit a sample from a corpus in which ``toxic_share`` of the texts are toxic.
+    """Fit a sample from a corpus in which ``toxic_share`` of the texts are toxic."""
+    sentences = split_sentences(texts)
+    encoded = sentences.words.dictionary_encode()
+    vocabulary, words = encoded.dictionary, encoded.indices.to_numpy()
+    owners = owners_of(sentences.offsets[sentences.text_offsets])
+    cues = _choose_cues(words, owners, is_toxic, training.max_cues)
+    rivals = _choose_rivals(vocabulary, words[~is_toxic[owners]], cues)
+    kernel = LandmarkKernel(vocabulary.take(np.concatenate([cues, rivals])).to_pylist())
 
-    The curve sees each text through a machine that has not learned from it.
-    """
-    folds = np.arange(len(texts)) % _CALIBRATION_FOLDS
-    pooled = [
-        _pool_margins(
-            _fit_sentences(texts.filter(folds != fold), is_toxic[folds != fold], training),
-            texts.filter(folds == fold),
-        )
-        for fold in range(_CALIBRATION_FOLDS)
-    ]
-    by_fold = is_toxic[np.argsort(folds, kind="stable")]
-    curve = _fit_curve(np.concatenate(pooled), by_fold, toxic_share)
-    return ToxicityModel(_fit_sentences(texts, is_toxic, training), curve)
+    is_insult = is_toxic[owners] & np.isin(words, cues)
+    disguised = _disguise(sentences.words, is_insult, training.disguised_share)
+    sentences = sentences._replace(words=disguised)
+    clean = np.repeat(~is_toxic, np.diff(sentences.text_offsets))
+    toxic = reduce_segments(is_insult, sentences.offsets, np.logical_or)
+    svm = _fit_sentences(kernel, sentences, clean, toxic, training)
+    curve = _fit_curve(_pool_margins(svm, sentences), is_toxic, toxic_share)
+    svm.cache.known.clear()
+    return ToxicityModel(svm, curve)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> list[pa.Array]:
@@ -126,50 +136,43 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> list
     return samples
 
 
-def _fit_sentences(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> SentenceSvm:
-    """Label the sentences of labelled texts, choose landmarks, and fit the machine."""
-    sentences = split_sentences(texts)
-    encoded = sentences.words.dictionary_encode()
-    vocabulary, words = encoded.dictionary, encoded.indices.to_numpy()
-    cues = _choose_cues(words, sentences, is_toxic, training.landmarks // 2)
-
-    # The other landmarks are the clean words that could most often be mistaken for a cue.
-    in_toxic_text = np.repeat(is_toxic, np.diff(sentences.text_offsets))
-    clean_words = words[np.repeat(~in_toxic_text, np.diff(sentences.offsets))]
-    frequencies = np.bincount(clean_words, minlength=len(vocabulary))
-    common = np.setdiff1d(np.argsort(-frequencies, kind="stable")[: 40 * training.landmarks], cues)
-    likeness = np.zeros(len(vocabulary))
-    cue_kernel = LandmarkKernel(vocabulary.take(cues).to_pylist())
-    likeness[common] = cue_kernel(vocabulary.take(common).to_pylist()).max(axis=1, initial=0)
-    risks = likeness[common] ** 2 * np.sqrt(frequencies[common])
-    rivals = common[np.argsort(-risks, kind="stable")[: training.landmarks - len(cues)]]
-    kernel = LandmarkKernel(vocabulary.take(np.concatenate([cues, rivals])).to_pylist())
-
-    has_cue = reduce_segments(np.isin(words, cues), sentences.offsets, np.logical_or)
-    lengths = np.diff(sentences.offsets)
-    chosen = []
-    for members in (in_toxic_text & has_cue, ~in_toxic_text):
-        members = np.flatnonzero(members & (lengths <= training.max_sentence_words))
+def _fit_sentences(
+    kernel: LandmarkKernel,
+    sentences: Sentences,
+    clean: np.ndarray,
+    toxic: np.ndarray,
+    training: Training,
+) -> SentenceSvm:
+    """Fit the machine on a sample of the clean and of the toxic sentences."""
+    lengths, chosen = np.diff(sentences.offsets), []
+    for in_class in (clean, toxic):
+        members = np.flatnonzero(in_class & (lengths <= training.max_sentence_words))
         members = np.random.default_rng(0).permutation(members)
         chosen.append(members[np.cumsum(lengths[members]) <= training.max_sentence_words])
     chosen = np.concatenate(chosen)
-    chosen_words = sentences.words.take(ranges(sentences.offsets[chosen], lengths[chosen]))
-    offsets = offsets_of(lengths[chosen])
-    return fit_svm(kernel, chosen_words, offsets, in_toxic_text[chosen], training.cost)
+    words = sentences.words.take(ranges(sentences.offsets[chosen], lengths[chosen]))
+    return fit_svm(kernel, words, offsets_of(lengths[chosen]), toxic[chosen], training.cost)
+
+
+def _disguise(words: pa.Array, is_insult: np.ndarray, share: float) -> pa.Array:
+    """Insert a random letter into some insults, so that the margin covers such spellings."""
+    chance = random.Random(0)
+    chosen = is_insult & (np.random.default_rng(0).random(len(words)) < share)
+    disguised = []
+    for word in words.filter(chosen).cast(pa.string()).to_pylist():
+        place = chance.randint(1, max(len(word) - 1, 1))
+        disguised.append(word[:place] + chance.choice(ascii_lowercase) + word[place:])
+    return pc.replace_with_mask(words, pa.array(chosen), pa.array(disguised, words.type))
 
 
 def _choose_cues(
-    words: np.ndarray, sentences: Sentences, is_toxic: np.ndarray, limit: int
+    words: np.ndarray, texts: np.ndarray, is_toxic: np.ndarray, limit: int
 ) -> np.ndarray:
     """Cover the toxic texts greedily, so that a group of near copies does not supply all cues."""
-    texts = owners_of(sentences.offsets[sentences.text_offsets])
     pairs = np.sort(words.astype(np.int64) << 32 | texts)
     pairs = pairs[equal_runs(pairs)[:-1]]
     words, texts = pairs >> 32, pairs & 0xFFFFFFFF
-    toxic_counts = np.bincount(words, is_toxic[texts])
-    clean_counts = np.bincount(words) - toxic_counts
-    expected = (clean_counts + 1) * (is_toxic.sum() + 1) / ((~is_toxic).sum() + 1)
-    lifts = (toxic_counts - 1) / expected
+    lifts = _lifts(np.bincount(words, is_toxic[texts]), np.bincount(words), is_toxic)
     candidates = np.flatnonzero(lifts >= _MIN_LIFT)
     relevant = is_toxic[texts] & (lifts[words] >= _MIN_LIFT)
     words, texts = np.searchsorted(candidates, words[relevant]), texts[relevant]
@@ -183,16 +186,36 @@ def _choose_cues(
     return candidates[cues]
 
 
-def _pool_margins(svm: SentenceSvm, texts: pa.Array) -> np.ndarray:
-    """Per text: a constant, its strongest and its total evidence, and its length."""
-    pooled = [np.empty((0, 4))]
-    for part in chunks(texts):
-        words, offsets, text_offsets = split_sentences(texts[part])
-        evidence = np.maximum(svm.margins(words, offsets) + 1, 0) ** 2 / 4
-        strongest = reduce_segments(evidence, text_offsets, np.maximum)
-        figures = strongest, reduce_segments(evidence, text_offsets), np.diff(offsets[text_offsets])
-        pooled.append(np.column_stack([np.ones(len(strongest)), *np.log1p(figures)]))
-    return np.concatenate(pooled)
+def _choose_rivals(vocabulary: pa.Array, clean_words: np.ndarray, cues: np.ndarray) -> np.ndarray:
+    """The other landmarks: the clean words that could most often be mistaken for a cue."""
+    frequencies = np.bincount(clean_words, minlength=len(vocabulary))
+    common = np.setdiff1d(np.argsort(-frequencies, kind="stable")[:_COMMON_WORDS], cues)
+    cue_kernel = LandmarkKernel(vocabulary.take(cues).to_pylist())
+    likeness = cue_kernel(vocabulary.take(common).to_pylist()).max(axis=1, initial=0)
+    risks = likeness**2 * np.sqrt(frequencies[common])
+    return common[np.argsort(-risks, kind="stable")[: len(cues) + _SPARE_RIVALS]]
+
+
+def _lifts(toxic_counts: np.ndarray, counts: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """How much likelier toxic texts are to hold each word; 0 where chance would explain that."""
+    share = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
+    clean_counts = counts - toxic_counts
+    surprise = sum(
+        seen * np.log(np.maximum(seen, 1) / (counts * expected))
+        for seen, expected in ((toxic_counts, share), (clean_counts, 1 - share))
+    )
+    words_as_common = np.cumsum(np.bincount(counts)[::-1])[::-1][counts]
+    lifts = toxic_counts / share / ((clean_counts + 1) / (1 - share))
+    return np.where(surprise > np.log(words_as_common), lifts, 0)
+
+
+def _pool_margins(svm: SentenceSvm, sentences: Sentences) -> np.ndarray:
+    """Per text: a constant, and the logarithms of its soft count of insults and of its length."""
+    words, offsets, text_offsets = sentences
+    insults = np.maximum(svm.margins(words, offsets) + 1, 0) / 2
+    evidence = reduce_segments(np.minimum(insults, insults**2), text_offsets)
+    lengths = np.diff(offsets[text_offsets])
+    return np.column_stack([np.ones(len(lengths)), *np.log1p([evidence, lengths])])
 
 
 def _fit_curve(pooled: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -200,9 +223,10 @@ def _fit_curve(pooled: np.ndarray, is_toxic: np.ndarray, toxic_share: float) ->
     class_weights = np.array([1 - toxic_share, toxic_share]) * len(is_toxic)
     weights = (class_weights / np.bincount(is_toxic, minlength=2).clip(1))[is_toxic.astype(int)]
     curve, ridge = np.zeros(pooled.shape[1]), 0.01
-    for _ in range(25):
+    for _ in range(50):
         scores = _logistic(pooled @ curve)
-        gradient = pooled.T @ (weights * (scores - is_toxic)) + ridge * curve
+        explained = is_toxic * scores / (scores + _UNEXPLAINED_SHARE * (1 - scores))
+        gradient = pooled.T @ (weights * (scores - explained)) + ridge * curve
         hessian = pooled.T * (weights * scores * (1 - scores)) @ pooled + ridge * np.eye(len(curve))
         curve -= np.linalg.solve(hessian, gradient)
     return curve

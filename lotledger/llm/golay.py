@@ -13,7 +13,7 @@ A fingerprint is cut into three segments. By pigeonhole, up to three differing b
   one at odd parity, and the home at even parity.
 
 So no pair is missed. A fingerprint has about 47 keys of 33 bits or more, and unrelated ones share a
-key a few times in a hundred million.
+key about three times in ten million.
 """
 
 from itertools import combinations

@@ -37,7 +37,9 @@ class TextEncoder:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         if self.encode(pa.array([_PROBE]))[0].tobytes() != self._encode_each([_PROBE.encode()])[0]:
             raise ValueError(f"The tokenizer {path} cannot be applied word by word.")
-        del self._tokenizer
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -13,7 +13,8 @@ import pyarrow as pa
 import xxhash
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-CHUNK_BYTES = 1024**2
+# The arrays that a chunk gives rise to should fit the processor's cache.
+CHUNK_BYTES = 256 * 1024
 CHUNK_ROWS = 4096
 
 Texts = pa.Array | pa.ChunkedArray

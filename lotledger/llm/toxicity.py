@@ -23,6 +23,7 @@ from lotledger.llm.execution import annotate, share, store
 from lotledger.llm.sentence_svm import Sentences, SentenceSvm, fit_svm, split_sentences
 from lotledger.llm.string_kernel import LandmarkKernel
 
+_CHUNK_BYTES = 2 * 1024**2
 _COMMON_WORDS = 15_000
 _SPARE_RIVALS = 64
 # A cue is this many times as common in toxic as in clean texts.
@@ -82,8 +83,13 @@ def train_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic; 0 if it is null or has no words."""
     shared = share(documents.sparkSession, model)
-    text = F.make_valid_utf8("text")
-    return annotate(documents, [text], lambda texts: [shared.value.score(texts)], "score double")
+    return annotate(
+        documents,
+        [F.make_valid_utf8("text")],
+        lambda texts: [shared.value.score(texts)],
+        "score double",
+        _CHUNK_BYTES,
+    )
 
 
 def fit_model(

@@ -28,6 +28,8 @@ _COMMON_WORDS = 15_000
 _SPARE_RIVALS = 64
 # A cue is this many times as common in toxic as in clean texts.
 _MIN_LIFT = 6
+# A sample that is too small to prove so many cues gets the likeliest ones.
+_MIN_CUES = 16
 # Each cue that a text holds leaves it this share of its say in choosing the next.
 _COVERED_SHARE = 0.5
 # So many texts may be labelled toxic for no visible reason without flattening the curve.
@@ -127,18 +129,15 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> list
         F.broadcast(clean.union(toxic)), "doc_id"
     )
     chosen = store(chosen.select("toxic", "text").distinct(), "toxicity-sample")
-    chosen = chosen.withColumn("rank", F.xxhash64("text"))
+    chosen = chosen.withColumns({"rank": F.xxhash64("text"), "bytes": F.octet_length("text")})
 
     samples = []
     for in_class in classes:
-        room, fitting = training.max_bytes, []
-        sizes = chosen.where(in_class).select("rank", F.octet_length("text"))
-        for rank, size in sizes.orderBy("rank").take(training.max_documents):
-            if size <= room:
-                room -= size
-                fitting.append(rank)
-        sample = chosen.where(in_class & F.col("rank").isin(fitting)).toArrow().sort_by("rank")
-        samples.append(sample["text"].combine_chunks())
+        members = chosen.where(in_class & (F.col("bytes") <= training.max_bytes))
+        sizes = members.select("rank", "bytes").orderBy("rank").take(training.max_documents)
+        fitting = sum(np.cumsum([row.bytes for row in sizes]) <= training.max_bytes)
+        sample = members.where(F.col("rank") <= (sizes[fitting - 1].rank if sizes else 0))
+        samples.append(sample.toArrow().sort_by("rank")["text"].combine_chunks())
     return samples
 
 
@@ -212,7 +211,9 @@ def _lifts(toxic_counts: np.ndarray, counts: np.ndarray, is_toxic: np.ndarray) -
     )
     words_as_common = np.cumsum(np.bincount(counts)[::-1])[::-1][counts]
     lifts = toxic_counts / share / ((clean_counts + 1) / (1 - share))
-    return np.where(surprise > np.log(words_as_common), lifts, 0)
+    proof = np.where(lifts >= _MIN_LIFT, surprise - np.log(words_as_common), -np.inf)
+    runner_up = np.sort(proof)[::-1][_MIN_CUES:].max(initial=-np.inf)
+    return np.where(proof > min(runner_up, 0), lifts, 0)
 
 
 def _pool_margins(svm: SentenceSvm, sentences: Sentences) -> np.ndarray:

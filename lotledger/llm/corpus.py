@@ -25,10 +25,9 @@ def row_key() -> Column:
 
 
 def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One document for each ``row_key`` in the column ``key`` of ``keys``."""
+    """One document for each of some distinct ``row_key`` values, given in the column ``key``."""
     keyed = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
-    chosen = keyed.join(keys.hint("merge"), "key", "left_semi")
-    return first_per_group(chosen, ["key"], ["key"]).select("row.*")
+    return first_per_group(keyed, ["key"], ["key"]).join(keys.hint("merge"), "key").select("row.*")
 
 
 def fold(folds: int) -> Column:

@@ -48,7 +48,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix with the source weights 1, 2, 3, 1, ... takes of every document."""
-    sized = read_documents(spark, data_dir).select(
+    sized = read_table(spark, data_dir, "documents").select(
         "doc_id",
         "source",
         mixing.word_count().alias("size"),
@@ -94,7 +94,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     A new index is filled in two loads, the long texts first, so that the longest copy wins.
     """
     index = DigestIndex(spark, scratch_folder(spark, "digest-index"))
-    digests = digest_rows(read_documents(spark, data_dir))
+    digests = digest_rows(read_table(spark, data_dir, "documents"))
     index.append(digests.where(F.col("length") >= LONG_TEXT))
     index.append(digests.where(F.col("length") < LONG_TEXT))
     return index.resolve(digests)

@@ -1,4 +1,4 @@
-"""DuckDB restatements of corpus queries, or of their exact columns, as a second opinion."""
+"""DuckDB restatements of corpus queries, as a second opinion."""
 
 EXACT_DUPLICATES = r"""
 WITH digests AS (
@@ -56,19 +56,3 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
     coalesce(20 * n_hit >= len(words), false) AS contaminated
 FROM texts LEFT JOIN hits USING (serial)
 """
-
-WORD_MODEL_SCORES = rf"""
-WITH tokens AS MATERIALIZED (
-    SELECT doc_id, held_out,
-        unnest(list_append(regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+'), ' ')) AS token
-    FROM documents JOIN folds USING (doc_id)
-), counts AS (
-    SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
-), totals AS (
-    SELECT sum(seen)::BIGINT AS train_tokens, count(*) AS vocabulary FROM counts
-)
-SELECT doc_id, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
-    sum(log10((coalesce(seen, 0) + 0.1) / (train_tokens + 0.1 * (vocabulary + 1)))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), totals
-GROUP BY doc_id, train_tokens
-"""

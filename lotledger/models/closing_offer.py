@@ -10,8 +10,8 @@ from lotledger.session import materialize
 
 LEAD_DAYS = 3
 HOLD_OUT_DAYS = 30
-# A rise beyond this (in logarithms, about 4.5-fold) is nearly always a misread amount.
-MAX_LOG_RISE = 1.5
+# Errors of the logarithm beyond about this, as from a misread amount, count less and less.
+USUAL_LOG_ERROR = 0.5
 
 
 def forecast_closing_offer(
@@ -34,9 +34,9 @@ def forecast_closing_offer(
     auctions = materialize(with_number_traits(auctions))
 
     features = _early_features()
-    late_rise = _plausible(F.log(F.col("final_offer") / F.col("early_offer")))
-    model = LinearModel.fit(auctions.where("is_old"), features, late_rise)
-    forecast = F.col("early_offer") * F.exp(_plausible(model.score(features)))
+    late_rise = F.log(F.col("final_offer") / F.col("early_offer"))
+    model = LinearModel.fit_robustly(auctions.where("is_old"), features, late_rise, USUAL_LOG_ERROR)
+    forecast = F.col("early_offer") * F.exp(F.greatest(model.score(features), F.lit(0.0)))
     return auctions.where(~F.col("is_old")).select(
         *AUCTION_KEY, "early_offer", "final_offer", forecast.alias("predicted_offer")
     )
@@ -50,13 +50,9 @@ def _early_features() -> dict[str, Column]:
         "has_bids": F.lit(1),
         "log_bids": F.log1p(bids),
         "log_offer": F.log("early_offer"),
-        "early_rise": _plausible(F.log(F.col("early_offer") / F.col("opening_offer"))),
+        "early_rise": 1 - F.col("opening_offer") / F.col("early_offer"),
     }
     return {
         name: F.when(has_bids, value.cast("double")).otherwise(0.0)
         for name, value in while_bidding.items()
     }
-
-
-def _plausible(log_rise: Column) -> Column:
-    return F.least(F.greatest(log_rise, F.lit(0.0)), F.lit(MAX_LOG_RISE))

@@ -20,6 +20,7 @@ from lotledger.session import materialize
 Features = Mapping[str, Column]
 
 RIDGE = 1e-3
+REWEIGHTINGS = 3
 # Rounding removes the noise that the order of a distributed sum leaves in the weights.
 WEIGHT_DECIMALS = 6
 # Numbers of this length or more are the baseline against which shorter ones are valued.
@@ -35,20 +36,38 @@ class LinearModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Features, label: Column, family: str = "gaussian"
+        cls,
+        rows: DataFrame,
+        features: Features,
+        label: Column,
+        family: str = "gaussian",
+        weight: Column | float = 1.0,
     ) -> "LinearModel":
         """Fit by least squares (``gaussian``) or as a logistic regression (``binomial``).
 
         Features and label must not be null. With no rows to learn from, every score is 0.
         """
         vector = array_to_vector(F.array(*[value.cast("double") for value in features.values()]))
-        examples = materialize(rows.select(vector, label.cast("double")).toDF("features", "label"))
+        examples = rows.select(vector, label.cast("double"), F.lit(weight))
+        examples = materialize(examples.toDF("features", "label", "weight"))
         if examples.isEmpty():
             return cls(0.0, dict.fromkeys(features, 0.0))
-        fitted = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(examples)
-        weights = [round(float(weight), WEIGHT_DECIMALS) for weight in fitted.coefficients]
+        solver = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3)
+        fitted = solver.setWeightCol("weight").fit(examples)
+        weights = [round(float(value), WEIGHT_DECIMALS) for value in fitted.coefficients]
         return cls(round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(features, weights)))
 
+    @classmethod
+    def fit_robustly(
+        cls, rows: DataFrame, features: Features, label: Column, scale: float
+    ) -> "LinearModel":
+        """Fit with the Cauchy loss, by reweighting: errors far beyond ``scale`` hardly count."""
+        model = cls.fit(rows, features, label)
+        for _ in range(REWEIGHTINGS):
+            error = (label - model.score(features)) / scale
+            model = cls.fit(rows, features, label, weight=1 / (1 + error**2))
+        return model
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         saved = spark.read.schema("intercept double, weights map<string, double>").json(path)

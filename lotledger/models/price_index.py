@@ -1,8 +1,8 @@
 """A weekly repeat-sales price index (Bailey, Muth and Nourse, 1963).
 
 Comparing each plate only with its own earlier sale keeps the mix of plates out of the index. Spark
-reduces the sales to one sum per pair of weeks, which is all that the least-squares fit needs, so
-the system that is solved locally has one unknown per week whatever the size of the history.
+reduces the sales to one sum per pair of weeks, which is all that the least-squares fit needs. The
+sparse system that is solved locally is therefore bounded by the calendar, not by the history.
 """
 
 import numpy as np
@@ -18,6 +18,10 @@ from lotledger.sources.tables import empty_frame
 
 PRICE_INDEX = schema_of(week_start=DATE, pairs=LONG, price_index=DOUBLE)
 
+_ENDS = ("earlier", "later")
+# For the squared residual, relative to its first value.
+_TOLERANCE = 1e-24
+
 
 def resales_by_weeks(history: DataFrame) -> DataFrame:
     """Per earlier and later week, the number of consecutive sales and their summed log returns."""
@@ -41,32 +45,45 @@ def resales_by_weeks(history: DataFrame) -> DataFrame:
 def repeat_sales_index(history: DataFrame) -> DataFrame:
     """The index per week, 100 in the first; null where no chain of resales leads to the first."""
     spark = history.sparkSession
-    resales = sorted(resales_by_weeks(history).collect())
-    if not resales:
+    resales = resales_by_weeks(history).toArrow().sort_by([(name, "ascending") for name in _ENDS])
+    if not len(resales):
         return empty_frame(spark, PRICE_INDEX)
 
-    weeks = sorted({week for resale in resales for week in (resale.earlier, resale.later)})
-    place = {week: index for index, week in enumerate(weeks)}
-    links, gains = np.zeros((len(weeks), len(weeks)), dtype="int64"), np.zeros(len(weeks))
-    for resale in resales:
-        earlier, later = place[resale.earlier], place[resale.later]
-        links[earlier, later] = links[later, earlier] = resale.pairs
-        gains[later] += resale.log_return
-        gains[earlier] -= resale.log_return
-
-    index = pa.array(100 * np.exp(_week_levels(links, gains)), from_pandas=True)
-    table = pa.table([weeks, links.sum(axis=1), index], names=PRICE_INDEX.names)
+    weeks, ends = np.unique([resales[name].to_numpy() for name in _ENDS], return_inverse=True)
+    graph = _WeekGraph(len(weeks), *ends.reshape(2, -1), resales["pairs"].to_numpy())
+    levels = graph.fit_levels(resales["log_return"].to_numpy())
+    index = pa.array(100 * np.exp(levels - levels[0]), mask=~graph.linked_to_first())
+    table = pa.table([weeks, graph.degrees.astype("int64"), index], names=PRICE_INDEX.names)
     return spark.createDataFrame(table, PRICE_INDEX)
 
 
-def _week_levels(links: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """Solve the normal equations for the weeks that are linked to week 0; the others are NaN."""
-    linked = frontier = np.arange(len(gains)) == 0
-    while frontier.any():
-        frontier = links[frontier].any(axis=0) & ~linked
-        linked = linked | frontier
-    free = np.flatnonzero(linked)[1:]
-    laplacian = np.diag(links.sum(axis=1)) - links
-    levels = np.where(linked, 0.0, np.nan)
-    levels[free] = np.linalg.solve(laplacian[np.ix_(free, free)], gains[free])
-    return levels
+class _WeekGraph:
+    """Weeks as nodes, with one edge for each pair of weeks that has resales."""
+
+    def __init__(self, size: int, earlier: np.ndarray, later: np.ndarray, pairs: np.ndarray):
+        self.size, self.earlier, self.later, self.pairs = size, earlier, later, pairs
+        self.degrees = np.bincount(earlier, pairs, size) + np.bincount(later, pairs, size)
+
+    def linked_to_first(self) -> np.ndarray:
+        linked = np.arange(self.size) == 0
+        while (crossing := linked[self.earlier] != linked[self.later]).any():
+            linked[self.earlier[crossing]] = linked[self.later[crossing]] = True
+        return linked
+
+    def fit_levels(self, log_returns: np.ndarray) -> np.ndarray:
+        """Solve the normal equations by preconditioned conjugate gradients, edge by edge."""
+        levels, residual = np.zeros(self.size), self._net_inflow(log_returns)
+        direction = residual / self.degrees
+        error = first_error = residual @ direction
+        while error > _TOLERANCE * max(first_error, 1):
+            rises = direction[self.later] - direction[self.earlier]
+            effect = self._net_inflow(self.pairs * rises)
+            step = error / (direction @ effect)
+            levels, residual = levels + step * direction, residual - step * effect
+            error, last_error = residual @ (residual / self.degrees), error
+            direction = residual / self.degrees + error / last_error * direction
+        return levels
+
+    def _net_inflow(self, flows: np.ndarray) -> np.ndarray:
+        inflow = np.bincount(self.later, flows, self.size)
+        return inflow - np.bincount(self.earlier, flows, self.size)

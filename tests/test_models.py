@@ -1,6 +1,6 @@
 """Models are accurate on held-out rows, repeatable, and blind to what they must not know."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -90,6 +90,18 @@ def test_forecast_beats_the_early_offer_without_seeing_late_rows(market):
     assert sorted(rows_of(again)) == sorted(rows_of(result.drop("final_offer")))
 
 
+def test_forecast_learns_a_tenfold_rise_despite_a_misread_amount(spark):
+    def auction(plate, month, final):
+        shown = {"offers_number": 1, "time_to_go_label": f"09.{month}.2024"}
+        early, late = (f"2024-{month}-{day}" for day in ("01", "09"))
+        return [listing(plate, early, 100, **shown), listing(plate, late, final, **shown)]
+
+    rows = [*auction("NEW7", "03", 1000), *auction("MISREAD7", "01", 100_000)]
+    rows += [row for series in "ABCDEFGHIJ" for row in auction(f"{series}7", "01", 1000)]
+    result = closing_offer.forecast_closing_offer(history(spark, *rows, listing("1", "2024-03-10")))
+    assert result.first().predicted_offer == pytest.approx(1000, rel=0.05)
+
+
 def test_quick_exits_are_ranked_well_and_repeatably(market):
     result = quick_exit.predict_quick_exit(market)
     rows = as_pandas(result)
@@ -138,3 +150,14 @@ def test_weeks_without_a_chain_to_the_first_have_no_index(spark):
     index = price_index.repeat_sales_index(history(spark, *rows, listing("3", "2024-02-01")))
     levels = {1: 100.0, 8: None, 15: 200.0, 22: None}
     assert_same_rows(index, [(date(2024, 1, day), 1, level) for day, level in levels.items()])
+
+
+def test_index_over_a_chain_of_thousands_of_weeks(spark):
+    weeks = [date(1950, 1, 2) + timedelta(weeks=n) for n in range(3001)]
+    rows = [
+        listing(f"{n}", "2024-01-01", 100 + sale, time_to_go_label=f"{weeks[sale]:%d.%m.%Y}")
+        for n in range(3000)
+        for sale in (n, n + 1)
+    ]
+    index = price_index.repeat_sales_index(history(spark, *rows)).drop("pairs")
+    assert_same_rows(index, [(week, 100.0 + n) for n, week in enumerate(weeks)])

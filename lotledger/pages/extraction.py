@@ -32,13 +32,16 @@ SKIPPED_PAGES = StructType([field for field in SAVED_PAGES if field.name != "htm
 _CELLS = ArrayType(schema_of(**dict.fromkeys(RAW_FIELDS, TEXT)))
 
 
-def scan_sections(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def scan_sections(
+    pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS, sections: Sequence[str] = SECTIONS
+) -> DataFrame:
     """Replace ``html`` with the arrays ``auction`` and ``fixed``, one entry per listing.
 
-    An array is null if the page lacks that section, and an entry is null if it lacks a cell.
+    An array is null if the page lacks that section or it is not among ``sections``, and an entry is
+    null if it lacks a cell.
     """
     routes = {
-        layout.name: {section: _compile(getattr(layout, section)) for section in SECTIONS}
+        layout.name: {section: _compile(getattr(layout, section)) for section in sections}
         for layout in layouts
     }
     cells_type = pa.list_(pa.struct([(name, pa.string()) for name in RAW_FIELDS]))
@@ -60,7 +63,10 @@ def scan_sections(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
 
 
 def listings_per_page(
-    pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS, limited: bool = True
+    pages: DataFrame,
+    layouts: Sequence[Layout] = LAYOUTS,
+    limited: bool = True,
+    sections: Sequence[str] = SECTIONS,
 ) -> DataFrame:
     """One row per page, with what a capture reads from it in place of ``html``.
 
@@ -68,7 +74,7 @@ def listings_per_page(
     incomplete listing and, if ``limited``, at the layout's limit. ``<section>_rows`` counts the
     listings read and ``<section>_present`` those on the page, null if the section is absent.
     """
-    scanned = scan_sections(pages, layouts)
+    scanned = scan_sections(pages, layouts, sections)
     counts = {}
     for section in SECTIONS:
         first_broken = F.array_position(F.transform(section, F.isnull), True)
@@ -98,11 +104,14 @@ def has_sections() -> Column:
 
 
 def extract_listings(
-    pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS, limited: bool = False
+    pages: DataFrame,
+    layouts: Sequence[Layout] = LAYOUTS,
+    limited: bool = False,
+    sections: Sequence[str] = SECTIONS,
 ) -> DataFrame:
     """One row per listing, with its page, its section and its ``row_pos`` across both sections."""
     read = listings_per_page(
-        pages_of(pages, layouts).select("page_id", "layout", "html"), layouts, limited
+        pages_of(pages, layouts).select("page_id", "layout", "html"), layouts, limited, sections
     )
     # The outer form spares Spark a filter that would build every array twice.
     exploded = read.select("page_id", "auction_rows", F.posexplode_outer("listings"))
@@ -116,7 +125,9 @@ def extract_listings(
 
 def extract_section(pages: DataFrame, layout: Layout, section: str) -> DataFrame:
     """What a capture reads from one section of one layout: just the fields that have a cell."""
-    listings = extract_listings(pages, [layout], limited=True).where(F.col("section") == section)
+    # Positions run on from the sections before this one, so only later ones can be left unread.
+    needed = SECTIONS[: SECTIONS.index(section) + 1]
+    listings = extract_listings(pages, [layout], True, needed).where(F.col("section") == section)
     return listings.select("page_id", "row_pos", *getattr(layout, section).cells)
 
 

@@ -1,7 +1,5 @@
 """Checks on saved pages: outages, and listings that a capture fails to read."""
 
-from html import unescape
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from lotledger.functions.times import capture_date
 from lotledger.operators.sequences import runs
 from lotledger.pages.extraction import listings_per_page, section_limit
 from lotledger.pages.layouts import MARKER_A, MARKER_B, SECTIONS
-from lotledger.pages.markup import INVISIBLE, TAG_REST
+from lotledger.pages.markup import INVISIBLE, TAG_REST, decode_entities
 
 _MARKUP = rf"<(?:{INVISIBLE}|/?[a-zA-Z]{TAG_REST})"
 _TITLE_START = r"<title(?=[\s>])"
@@ -31,11 +29,11 @@ def page_title(html: str = "html") -> Column:
     """The text of the first real title, or the empty text. Only the title is sent to Python."""
 
     @F.pandas_udf("string")
-    def decode_entities(texts: pd.Series) -> pd.Series:
-        return texts.map(unescape, na_action="ignore")
+    def decode(texts: pd.Series) -> pd.Series:
+        return texts.map(decode_entities, na_action="ignore")
 
     encoded = F.regexp_replace(F.regexp_extract(html, _TITLE, 1), _MARKUP, "")
-    return F.trim(F.regexp_replace(decode_entities(encoded), r"[ \t\n\f\r]+", " "))
+    return F.trim(F.regexp_replace(decode(encoded), r"[ \t\n\f\r]+", " "))
 
 
 def page_profile(pages: DataFrame, marker: str = MARKER_A) -> DataFrame:

@@ -27,6 +27,8 @@ INVISIBLE = (
 
 _MARKUP = re.compile(rf"<(?:{INVISIBLE}|(/?)([a-zA-Z][^\s/>]*+)(?:>|({TAG_REST})))", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+# Eight significant digits already lie beyond Unicode, so further ones make no difference.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = (
@@ -43,6 +45,11 @@ _ENDS = {
 }
 
 
+def decode_entities(text: str) -> str:
+    """Like ``html.unescape``, which would raise on a number with thousands of digits."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def compile_path(path: str) -> Path:
     """``"td[1]/a"`` as ``(("td", 1), ("a", 0))``; position 0 stands for any child of that tag."""
     return tuple((tag, int(place or 0)) for tag, place in re.findall(r"(\w+)(?:\[(\d+)\])?", path))
@@ -107,7 +114,7 @@ def _close(stack: list[Element], tag: str) -> None:
 def _id_in(attributes: str) -> str:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "id":
-            return unescape("".join(value))
+            return decode_entities("".join(value))
     return ""
 
 
@@ -131,7 +138,7 @@ def _text(element: Element) -> str:
     while pending:
         tag, content = pending.pop()
         if tag is None:
-            pieces.append(unescape(content))
+            pieces.append(decode_entities(content))
         else:
             pending += content[::-1]
     return "".join(pieces)

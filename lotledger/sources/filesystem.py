@@ -1,13 +1,16 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import copy
+import re
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# What a folder that Spark wrote holds: parts, partition folders, markers and hidden files.
-_SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
+# The names that jobs give to parts, markers and working folders, and the parts' checksums.
+_PART = "part-[0-9]*-????????-????-????-????-????????????*"
+_MARKERS = "_SUCCESS,._SUCCESS.crc,_BATCH_[0-9]*"
+_JOB_OUTPUT = f"{{{_PART},.{_PART}.crc,{_MARKERS},_temporary,.spark-staging-*}}"
 
 
 class ForeignFiles(FileExistsError):
@@ -32,19 +35,30 @@ class Location:
         """The full address, with special characters escaped."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which tasks reach it through Arrow's file systems."""
+        return re.sub(r"\As3[an]:", "s3:", self.uri)
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_finished(self) -> bool:
+        """Whether this is a file, or a folder whose first write was committed in full."""
+        if self.is_file() or (self / "_SUCCESS").exists():
+            return True
+        return bool(self._matches("*")) and not (self / "_temporary").exists()
+
     def glob(self, pattern: str) -> list["Location"]:
         """The entries below this folder that match a glob pattern."""
         return [self._at(entry.getPath()) for entry in self._matches(pattern)]
 
     def check_replaceable(self) -> None:
         """Raise unless this is absent or an earlier output; overwriting would delete anything."""
-        if self.is_file() or len(self._matches("*")) > len(self._matches(_SPARK_OUTPUT)):
+        if self.is_file() or self._holds_foreign_files():
             raise ForeignFiles(f"Not replacing {self}: it holds files that no job wrote.")
 
     def make_folder(self) -> None:
@@ -54,10 +68,37 @@ class Location:
         """Create an empty marker file."""
         self._files.create(self._path, True).close()
 
+    def write_text(self, text: str) -> None:
+        """Create or replace a short marker file."""
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str | None:
+        """The text of a short marker file, or None if there is no such file."""
+        if not self.exists():
+            return None
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def remove(self) -> None:
         """Delete a working folder. Only for one that the caller itself has just made."""
         self._files.delete(self._path, True)
 
+    def _holds_foreign_files(self) -> bool:
+        level = ""
+        while entries := len(self._matches(f"{level}*")):
+            partitions = sum(entry.isDirectory() for entry in self._matches(f"{level}*=*"))
+            if entries > partitions + len(self._matches(level + _JOB_OUTPUT)):
+                return True
+            level += "*=*/"
+        return False
+
     def _at(self, path: JavaObject) -> "Location":
         other = copy.copy(self)
         other._path = path
@@ -65,3 +106,11 @@ class Location:
 
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._files.globStatus((self / pattern)._path) or ()
+
+
+def partition_days(rows: DataFrame, column: str) -> list[str]:
+    """The dates of the ``column=`` folders that ``rows`` are read from, in order; opens no file."""
+    # Joined in the JVM, the paths reach Python in one call rather than one call each.
+    strings = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    paths = strings.arrayToString(rows._jdf.inputFiles())
+    return sorted(set(re.findall(rf"/{column}=(\d{{4}}-\d\d-\d\d)/", paths)))

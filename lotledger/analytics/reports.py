@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.amounts import effective_price
 from lotledger.operators.ranking import number_rows, top_rows
 from lotledger.schemas import AUCTION, FIXED_PRICE
+from lotledger.sources.filesystem import partition_days
 
 TOP_FINAL_PRICES = 120
 TOP_LATEST_PRICES = 15
@@ -16,17 +17,27 @@ TOP_LATEST_PRICES = 15
 
 def latest_capture_time(history: DataFrame) -> DataFrame:
     """One row with the time of the newest capture, null for an empty history."""
-    return history.agg(F.max("scraped_at").alias("max_scraped_at"))
+    return _last_partition(history).agg(F.max("scraped_at").alias("max_scraped_at"))
 
 
 def last_day(history: DataFrame) -> Column:
     """The history's last day, as a scalar subquery."""
-    return history.agg(F.max("scraped_date")).scalar()
+    return _last_partition(history).agg(F.max("scraped_date")).scalar()
 
 
 def latest_rows(history: DataFrame) -> DataFrame:
     """The rows of every file that has the newest capture time of the whole history."""
-    return history.where(F.col("scraped_at") == latest_capture_time(history).scalar())
+    recent = _last_partition(history)
+    return recent.where(F.col("scraped_at") == recent.agg(F.max("scraped_at")).scalar())
+
+
+def _last_partition(history: DataFrame) -> DataFrame:
+    """Of a history that is stored by day, just the last day that has rows; else all of it."""
+    for day in reversed(partition_days(history, "scraped_date")):
+        recent = history.where(F.col("scraped_date") >= day)
+        if not recent.isEmpty():
+            return recent
+    return history
 
 
 def order_by_value(history: DataFrame) -> DataFrame:

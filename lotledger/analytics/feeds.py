@@ -87,7 +87,7 @@ def latest_snapshot_per_feed(history: DataFrame) -> DataFrame:
         effective_price().alias("price"),
         F.datediff(last_day(history), "scraped_date").alias("age_days"),
     )
-    return lookup_join(listings, newest, CAPTURE).select(
+    return lookup_join(listings, newest, CAPTURE, salt_by=["plate_number"]).select(
         "feed", "source_file", "plate_number", "listing_type", "scraped_at", "price", "age_days"
     )
 
@@ -109,7 +109,7 @@ def market_as_of(history: DataFrame) -> DataFrame:
     price = effective_price().alias("price")
     rows = history.select(*CAPTURE, "plate_number", "listing_type", price)
     mondays = F.sequence("first_monday", "last_monday", F.expr("INTERVAL 7 DAYS"))
-    return lookup_join(rows, standing, CAPTURE).select(
+    return lookup_join(rows, standing, CAPTURE, salt_by=["plate_number"]).select(
         F.explode(mondays).alias("as_of"),
         "feed",
         "plate_number",
@@ -145,7 +145,7 @@ def linked_feed_groups(history: DataFrame, max_feeds_per_plate: int = 4) -> Data
     groups = members.groupBy("component").agg(
         F.min("feed").alias("group_feed"), F.count("*").alias("group_size")
     )
-    return lookup_join(members, groups, ["component"]).drop("component")
+    return lookup_join(members, groups, ["component"], salt_by=["feed"]).drop("component")
 
 
 def _captures(history: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def _unmatched(rows: DataFrame, steps: DataFrame, content: Sequence[str]) -> Dat
     step = {f"step_{name}": F.col(name) for name in CAPTURE}
     roles = steps.withColumns(step).select(*step, F.inline(F.array(own, earlier)))
     return (
-        lookup_join(rows.select(*CAPTURE, *content), roles, CAPTURE)
+        lookup_join(rows.select(*CAPTURE, *content), roles, CAPTURE, salt_by=content)
         .groupBy(*[F.col(f"step_{name}").alias(name) for name in CAPTURE], *content)
         .agg(F.sum("side").alias("side"))
         .where(F.col("side") != 0)

@@ -80,7 +80,8 @@ def comparable_plates(history: DataFrame, k: int = 5) -> DataFrame:
     ).where(F.col("digits").between(1, MAX_COMPARABLE_DIGITS))
     targets = plates.where("on_offer").select("plate", *_NUMBER)
     sold = plates.where(~F.col("on_offer") & F.col("final_price").isNotNull())
-    return lookup_join(targets, _nearest_by_number(targets, sold, k), _NUMBER).select(
+    nearest = _nearest_by_number(targets, sold, k)
+    return lookup_join(targets, nearest, _NUMBER, salt_by=["plate"]).select(
         "plate", "position", "comparable", "distance", "final_price"
     )
 
@@ -109,7 +110,7 @@ def _nearest_by_number(targets: DataFrame, sold: DataFrame, k: int) -> DataFrame
     offered = ranked.select(
         "digits", rank.alias("rank"), F.col("number").alias("sold_number"), F.inline("sales")
     )
-    nearby = lookup_join(wanted, offered, ["digits", "rank"]).withColumn(
+    nearby = lookup_join(wanted, offered, ["digits", "rank"], salt_by=["number"]).withColumn(
         "distance", F.abs(F.col("number") - F.col("sold_number"))
     )
     return top_per_group(nearby, _NUMBER, ["distance", "comparable"], k)

@@ -97,7 +97,7 @@ def price_outliers(history: DataFrame, factor: int = 10) -> DataFrame:
     )
     direction = F.when(is_high("price"), "high").when(is_low("price"), "low")
     return (
-        lookup_join(priced, suspects.select("plate", median), ["plate"])
+        lookup_join(priced, suspects.select("plate", median), ["plate"], salt_by=["source_file"])
         .select(*HISTORY_KEY, "price", median, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )

@@ -1,6 +1,6 @@
 """Reports that bring an office's own site (A) and the second site (B) together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.analytics.reports import TOP_FINAL_PRICES
@@ -11,6 +11,7 @@ from lotledger.operators.joins import lookup_join
 from lotledger.operators.projection import with_costly_columns
 from lotledger.operators.ranking import top_rows
 from lotledger.schemas import HISTORY_KEY
+from lotledger.session import materialize
 
 MAX_LAG_HOURS = 24
 MISMATCH_HOURS = 12
@@ -65,7 +66,8 @@ def cross_site_offer_check(history: DataFrame, max_lag_hours: int = MAX_LAG_HOUR
         .select("plate", time, "match.*")
         .where(F.col("matched_at") >= time - max_lag)
     )
-    return lookup_join(offers.where(is_side_file()), matches, ["plate", "scraped_at"]).select(
+    on_b = offers.where(is_side_file())
+    return lookup_join(on_b, matches, ["plate", "scraped_at"], salt_by=["source_file"]).select(
         *HISTORY_KEY,
         F.col("current_offer").alias("offer_b"),
         "matched_at",
@@ -74,29 +76,49 @@ def cross_site_offer_check(history: DataFrame, max_lag_hours: int = MAX_LAG_HOUR
     )
 
 
-def offer_mismatches(history: DataFrame, within_hours: int = MISMATCH_HOURS) -> DataFrame:
+def offer_mismatches(
+    history: DataFrame, is_new: Column | bool = True, within_hours: int = MISMATCH_HOURS
+) -> DataFrame:
     """Rows ``a`` and ``b`` of an office's two sites that are close in time but differ in offer.
 
-    The join is on office, plate and day, so a group is no larger than one feed's captures of a
-    day, even for a plate that every office lists.
+    A row of site A first meets the distinct offers that site B made for its office, plate and day.
+    Only offers that differ are then expanded to their rows, so equal ones never pair up. Nor do two
+    rows of which neither ``is_new``.
     """
-    offers = with_costly_columns(
-        history.where(F.col("current_offer").isNotNull()),
-        {"feed": feed_of(), "plate": bare_plate()},
+    time, margin = F.col("row.scraped_at"), seconds(within_hours * HOUR)
+    offers = history.where(F.col("current_offer").isNotNull()).select(
+        F.struct(*history.columns).alias("row"),
+        feed_of().alias("feed"),
+        bare_plate().alias("plate"),
+        F.lit(is_new).alias("is_new"),
+    )
+    offers = materialize(offers)
+    a = offers.select(
+        F.col("row").alias("a"),
+        "feed",
+        "plate",
+        period_number(time, 1).alias("day"),
+        F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))).alias("b_is_new"),
     )
-    row, time = F.struct(*history.columns), F.col("scraped_at")
-    margin = seconds(within_hours * HOUR)
-    a = offers.select(row.alias("a"), "feed", "plate", period_number(time, 1).alias("day"))
     days_in_reach = F.sequence(period_number(time - margin, 1), period_number(time + margin, 1))
     b = offers.where(F.col("feed").endswith(SIDE_SUFFIX)).select(
-        row.alias("b"),
+        F.col("row").alias("b"),
         F.left("feed", F.length("feed") - len(SIDE_SUFFIX)).alias("feed"),
         "plate",
         F.explode(days_in_reach).alias("day"),
+        F.col("is_new").alias("b_is_new"),
+        F.col("row.current_offer").alias("offer"),
+    )
+
+    group = ["feed", "plate", "day", "b_is_new"]
+    shown = b.groupBy(*group, "offer").agg(
+        (F.min("b.scraped_at") - margin).alias("since"),
+        (F.max("b.scraped_at") + margin).alias("until"),
     )
-    return (
-        a.join(b, ["feed", "plate", "day"])
-        .where(F.abs(F.col("a.scraped_at") - F.col("b.scraped_at")) <= margin)
-        .where(F.col("a.current_offer") != F.col("b.current_offer"))
-        .select("a", "b")
+    differing = lookup_join(a, shown, group, salt_by=["a.source_file"]).where(
+        (F.col("a.current_offer") != F.col("offer"))
+        & F.col("a.scraped_at").between(F.col("since"), F.col("until"))
     )
+    pairs = lookup_join(b, differing, [*group, "offer"], salt_by=["b.source_file"])
+    is_close = F.abs(F.col("a.scraped_at") - F.col("b.scraped_at")) <= margin
+    return pairs.where(is_close).select("a", "b")

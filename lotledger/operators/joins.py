@@ -29,13 +29,13 @@ class Lookup:
     """A table with few rows per key, computed once, measured, and ready to be joined.
 
     It is broadcast if it fits ``spark.lotledger.maxBroadcastBytes``; otherwise both sides are
-    shuffled and hot keys are salted.
+    shuffled and hot keys are salted. A table that ``is_stored`` already is not copied.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False):
         limit = _setting(table, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
         self.keys = list(keys)
-        self.table = materialize(table)
+        self.table = table if is_stored else materialize(table)
         self.is_small = size_in_bytes(self.table) <= limit
 
     def join(self, rows: DataFrame, how: str = "inner", salt_by: Sequence[str] = ()) -> DataFrame:
@@ -44,6 +44,12 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how, salt_by)
 
+    def matching(self, probes: DataFrame) -> DataFrame:
+        """The distinct rows of a narrow table whose key is in this one; copies never shuffle."""
+        if self.is_small:
+            return self.join(probes, "left_semi").distinct()
+        return probes.distinct().join(self.table, self.keys, "left_semi")
+
 
 def lookup_join(
     rows: DataFrame,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.csv import header_names, split_fields, split_records
+from lotledger.functions.csv import first_record, header_names, split_fields, split_records
 from lotledger.functions.files import capture_time, is_csv_name
 from lotledger.functions.times import HOUR, capture_date, seconds_between
 from lotledger.operators.projection import with_costly_columns
@@ -43,7 +43,7 @@ def capture_file_audit(files: DataFrame) -> DataFrame:
 
 def header_drift(files: DataFrame) -> DataFrame:
     """The header variants in use, when each was seen, and how it departs from the six fields."""
-    header = F.lower(F.array_join(header_names(split_records(F.col("csv_text"))), ","))
+    header = F.lower(F.array_join(header_names(first_record(F.col("csv_text"))), ","))
     variants = (
         with_costly_columns(files.where(is_csv_name()), {"header": header})
         .where(F.col("header").isNotNull())

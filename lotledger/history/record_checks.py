@@ -7,8 +7,10 @@ from lotledger.functions.amounts import parse_amount, parse_outcome
 from lotledger.functions.files import STAMP, file_name, layout_of
 from lotledger.functions.text import matches
 from lotledger.history.cleaning import RECORD_ORDER, identify, is_valid, select_raw, valid_rows
+from lotledger.operators.joins import lookup_join
 from lotledger.operators.ranking import flag_first
 from lotledger.schemas import AMOUNT_FIELDS, HISTORY_KEY, RAW_LISTINGS
+from lotledger.session import materialize
 
 STAMP_REASONS = ("no_stamp", "bad_stamp")
 
@@ -16,10 +18,14 @@ STAMP_REASONS = ("no_stamp", "bad_stamp")
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Every raw record that a build drops, unchanged, with its ``reason``.
 
-    Identical copies count separately, so kept and rejected records add up to the input.
+    Identical copies count separately, so kept and rejected records add up to the input. Whole
+    records are shuffled only where a file repeats a plate.
     """
     records = identify(select_raw(raw).withColumn("raw_plate", F.col("plate_number")))
-    flagged = flag_first(records, HISTORY_KEY, [is_valid().desc(), *RECORD_ORDER])
+    valid = valid_rows(records)
+    repeated = valid.groupBy(*HISTORY_KEY).count().where(F.col("count") > 1)
+    contested = lookup_join(valid, repeated, HISTORY_KEY, "left_semi", salt_by=["row_pos"])
+    flagged = flag_first(materialize(contested), HISTORY_KEY, RECORD_ORDER)
     reason = (
         F.when(~matches("source_path", STAMP), "no_stamp")
         .when(F.col("scraped_at").isNull(), "bad_stamp")
@@ -27,7 +33,8 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         .otherwise("duplicate")
     )
     return (
-        flagged.where(~(F.col("is_first") & is_valid()))
+        records.where(~is_valid())
+        .unionByName(flagged.where(~F.col("is_first")).drop("is_first"))
         .withColumns({"reason": reason, "plate_number": F.col("raw_plate")})
         .select(*RAW_LISTINGS.names, "reason")
     )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lotledger.operators.joins import lookup_join
 from lotledger.pages.extraction import (
     capture_files,
     captures,
@@ -16,7 +17,7 @@ from lotledger.pages.extraction import (
 from lotledger.pages.layouts import LAYOUTS, Layout
 from lotledger.plans.build import BuildReport, rebuild
 from lotledger.plans.warehouse import Warehouse
-from lotledger.session import materialize, run_together, spread
+from lotledger.session import materialize, run_together
 from lotledger.sources.landing import read_files, write_files
 from lotledger.sources.tables import store
 
@@ -61,8 +62,9 @@ def daily_run(
     files = read_files(warehouse.spark, folder)
     if packed_files:
         packed = read_files(warehouse.spark, packed_files)
-        loose = spread(materialize(files.hint("rebalance")))
-        files = loose.unionByName(packed.join(loose, "file_name", "left_anti"))
+        loose = materialize(files)
+        older = lookup_join(packed, loose.select("file_name"), ["file_name"], "left_anti")
+        files = loose.unionByName(older)
     _, built = run_together(
         warehouse.spark,
         lambda: store(captured.skipped, warehouse.path("skipped_pages")),

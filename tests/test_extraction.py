@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from lotledger.pages import markup as parser
-from lotledger.pages.extraction import extract_listings
+from lotledger.pages.extraction import extract_listings, scan_sections
 from lotledger.pages.health import page_profile
 from lotledger.pages.layouts import LAYOUT_B, Layout, Section
 from lotledger.plans.capture import capture_pages
@@ -82,7 +82,7 @@ def test_capture_writes_one_named_file_per_working_page(spark, tmp_path):
     report = capture_pages(saved, str(tmp_path))
     assert (report.files_written, report.pages_skipped) == (2, 2)
     assert {row.page_id for row in report.skipped.collect()} == {3, 5}
-    assert {path.name: path.read_bytes().decode() for path in tmp_path.iterdir()} == {
+    assert {path.name: path.read_bytes().decode() for path in tmp_path.glob("*/*")} == {
         "a_20240301_080000.csv": (
             "plate_number,starting_price,min_increment,current_offer,time_to_go,offers_number\r\n"
             '7,"1,5",,"é""",x,2\r\n'
@@ -101,4 +101,20 @@ def test_layout_b_wins_a_name_that_both_layouts_claim(spark, tmp_path):
         saved_page(2, markup.layout_a(None, [["from A", "1"]])),
     )
     capture_pages(saved, str(tmp_path))
-    assert "from B" in (tmp_path / "a_20240301_080000.csv").read_text()
+    (written,) = tmp_path.glob("captures-2024-03-01-*/a_20240301_080000.csv")
+    assert "from B" in written.read_text()
+
+
+def test_entity_with_thousands_of_digits_stops_nothing(spark):
+    # Made up for the test: one number beyond Unicode, and one that is only padded with zeros.
+    entities = f"&#{'9' * 5000};&#{'0' * 5000}65;"
+    html = f"<title>{entities}</title>" + markup.layout_a(None, [["PLATE", "1"]])
+    saved = pages(spark, saved_page(1, html.replace("PLATE", entities)))
+    assert extract_listings(saved).first().plate_number == "\ufffdA"
+    assert page_profile(saved).first().title == "\ufffdA"
+
+
+def test_unwanted_section_is_not_read(spark):
+    saved = pages(spark, saved_page(1, markup.layout_a([], [["9", "1"]])))
+    scanned = scan_sections(saved, sections=["auction"]).first()
+    assert (scanned.auction, scanned.fixed) == ([], None)

@@ -1,15 +1,19 @@
 """Read-only SQL for users, over the views of ``warehouse.register_views``."""
 
 import logging
+import re
 import time
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.analytics.reports import TOP_FINAL_PRICES
-from lotledger.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +41,9 @@ JOIN plate_past USING (plate_number)
 JOIN (SELECT /*+ BROADCAST(daily_summary) */ * FROM daily_summary) USING (scraped_date)
 """
 
+_GAP = r"(?:\s|--[^\n]*|/\*.*?\*/)*+"
+_EXPLAIN = re.compile(rf"(?is)\A{_GAP}EXPLAIN\b{_GAP}(?:EXTENDED|FORMATTED|CODEGEN|COST)?")
+
 
 class SqlError(ValueError):
     """A question could not be answered."""
@@ -61,29 +68,72 @@ class Answer:
         return self.rows
 
 
-def run_sql(spark: SparkSession, text: str) -> Answer:
-    """Run one query, unchanged and to the end, so that errors in any row are reported too.
+def run_sql(spark: SparkSession, text: str, save: str | None = None) -> Answer:
+    """Run one statement, unchanged and to the end, so that errors in any row are reported too.
 
-    The result stays distributed. Statements that would write, create or drop are refused.
+    The rows are counted on the way, and are kept only if ``save`` names a new Parquet folder.
     """
     started = time.perf_counter()
     try:
-        _require_query(spark, text)
-        rows = materialize(spark.sql(text))
-        row_count = rows.count()
-    except (SqlError, PySparkException, Py4JJavaError) as error:
-        message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
-        log.info("Query failed: %s", message)
-        return Answer(time.perf_counter() - started, error=str(message).strip())
-    log.info("Query returned %d rows of %s", row_count, rows.columns)
-    return Answer(time.perf_counter() - started, rows, row_count)
-
-
-def _require_query(spark: SparkSession, text: str) -> None:
+        rows, tally = plan_sql(spark, text), Observation()
+        writer = rows.observe(tally, F.count("*").alias("rows")).write
+        with _as_sql_error():
+            if save:
+                writer.parquet(save)
+            else:
+                writer.format("noop").mode("overwrite").save()
+    except SqlError as error:
+        log.info("Query failed: %s", error)
+        return Answer(time.perf_counter() - started, error=str(error))
+    log.info("Query returned %d rows of %s", tally.get["rows"], rows.columns)
+    return Answer(time.perf_counter() - started, rows, tally.get["rows"])
+
+
+def plan_sql(spark: SparkSession, text: str) -> DataFrame:
+    """The rows of a query or of SHOW, DESCRIBE or EXPLAIN; anything else raises ``SqlError``."""
+    with _as_sql_error():
+        if not _only_reads(spark, text):
+            raise SqlError("The history is read-only: use a query, SHOW, DESCRIBE or EXPLAIN.")
+        return spark.sql(text)
+
+
+def describe_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """Each column of some views with its position and type, and its numbers of rows and nulls."""
+    described = []
+    for name in names:
+        columns = [
+            F.struct(
+                F.lit(name).alias("view_name"),
+                F.lit(column.col_name).alias("column_name"),
+                F.lit(position).alias("position"),
+                F.lit(column.data_type).alias("data_type"),
+                F.count("*").alias("rows_count"),
+                F.count_if(F.isnull(column.col_name)).alias("null_rows"),
+            )
+            for position, column in enumerate(plan_sql(spark, f"DESCRIBE {name}").collect(), 1)
+        ]
+        figures = spark.table(name).agg(F.array(*columns).alias("columns"))
+        described.append(figures.select(F.inline("columns")))
+    return reduce(DataFrame.union, described)
+
+
+def _only_reads(spark: SparkSession, text: str) -> bool:
     """Ask Spark's parser first, because ``spark.sql`` executes a command as soon as it sees one."""
     parser = spark._jsparkSession.sessionState().sqlParser()
-    parser.parsePlan(text)
+    if parser.parsePlan(text).nodeName().startswith(("Show", "Describe")):
+        return True
     try:
-        parser.parsePlan(f"DESCRIBE QUERY {text}")
+        parser.parsePlan(f"DESCRIBE QUERY {_EXPLAIN.sub('', text)}")
     except ParseException:
-        raise SqlError("Only queries are allowed; the history is open read-only.") from None
+        return False
+    return True
+
+
+@contextmanager
+def _as_sql_error() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        raise SqlError(str(error.java_exception.getMessage()).strip()) from error
+    except PySparkException as error:
+        raise SqlError(str(error).strip()) from error

@@ -69,6 +69,11 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_sql(
     spark: SparkSession, data_dir: str, question: str = console.DEFAULT_QUESTION
 ) -> DataFrame:
-    """Answer any SQL question about the history and its views; raise ``SqlError`` if it fails."""
+    """Answer any SQL question about the history and its views; raise ``SqlError`` if invalid."""
     register_views(read_history(spark, data_dir))
-    return console.run_sql(spark, question).rows_or_raise()
+    return console.plan_sql(spark, question)
+
+
+def describe_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of every published view, with their types and numbers of rows and nulls."""
+    return console.describe_views(spark, register_views(read_history(spark, data_dir)))

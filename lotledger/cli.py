@@ -20,8 +20,8 @@ from lotledger.queries.catalog import all_queries
 from lotledger.schemas import RAW_LISTINGS, SAVED_PAGES
 from lotledger.session import build_session, spread
 from lotledger.sources import landing, merged_csv, page_archive
-from lotledger.sources.tables import StoredTable
-from lotledger.streaming.ingest import follow_files
+from lotledger.sources.tables import TARGET_FILE_BYTES, StoredTable
+from lotledger.streaming.ingest import follow_files, follow_into_warehouse
 from lotledger.streaming.runner import Target
 
 # Problems with the user's paths, files or SQL, for which a message helps more than a traceback.
@@ -91,15 +91,35 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
-    """Add newly landed CSV captures to a history table."""
-    target = Target(args.table, args.checkpoint, args.every)
-    follow_files(landing.stream_files(spark, args.landing), target).query.awaitTermination()
+    """Load newly landed CSV captures, and publish after each batch."""
+    files, warehouse = landing.stream_files(spark, args.landing), Warehouse(spark, args.warehouse)
+    if args.table_only:
+        job = follow_files(files, Target(warehouse.history.path, args.checkpoint, args.every))
+    else:
+        job = follow_into_warehouse(files, warehouse, args.checkpoint, args.every)
+    job.query.awaitTermination()
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Renew the views and the export from the stored history."""
+    Warehouse(spark, args.warehouse).publish()
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Move the rows of some capture files out of the history, and publish."""
+    warehouse = Warehouse(spark, args.warehouse)
+    names = spark.createDataFrame([(name,) for name in args.files], "source_file string")
+    days = {*load.withdraw_files(names, warehouse)}
+    if args.copies:
+        days.update(load.withdraw_copies(warehouse))
+    _print_counts({"days_refreshed": len(days)})
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Gather the small files that many loads have left in some days of a history table."""
-    columns = spark.read.parquet(args.table).schema
-    StoredTable(spark, args.table, columns, "scraped_date").compact(args.days)
+    """Gather the small files that many loads have left in a history table."""
+    table = StoredTable(spark, args.table, spark.read.parquet(args.table).schema, "scraped_date")
+    days = table.compact(args.days or None, args.target_mb * 1024**2)
+    _print_counts({"days_compacted": len(days)})
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -114,7 +134,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Merge staged records into the history and refresh its views."""
+    """Merge staged records into the history, and publish."""
     days = load.load_records(_records(spark, args), Warehouse(spark, args.warehouse))
     _print_counts({"days_refreshed": len(days)})
 
@@ -139,8 +159,10 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer an SQL question about snapshots, latest_snapshot and daily_summary."""
     _open(spark, args)
-    answer = console.run_sql(spark, args.question)
-    _deliver(answer.rows_or_raise(), args)
+    answer = console.run_sql(spark, args.question, args.save)
+    rows = answer.rows_or_raise()
+    if not args.save:
+        rows.show(args.show, truncate=False)
     print(f"{answer.row_count} rows of ({', '.join(answer.columns)}) in {answer.seconds:.1f} s")
 
 
@@ -159,7 +181,7 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _open(spark: SparkSession, args: Namespace) -> DataFrame:
     opened = Warehouse(spark, args.warehouse).open()
-    print(f"source: {opened.source}")
+    print(f"source: {opened.source}" + (", older than the last load" if opened.is_stale else ""))
     return opened.rows
 
 
@@ -201,11 +223,19 @@ def _parser() -> argparse.ArgumentParser:
     command("daily", _daily, "pages", "landing", "warehouse").add_argument(
         "--packed", help="Parquet table of older capture files"
     )
-    command("follow", _follow, "landing", "table", "checkpoint").add_argument(
-        "--every", help='keep running and look for files this often, such as "5 minutes"'
+    follow = command("follow", _follow, "landing", "warehouse", "checkpoint")
+    follow.add_argument("--every", help='keep looking for files this often, such as "5 minutes"')
+    follow.add_argument("--table-only", action="store_true", help="leave the rest to publish")
+    command("publish", _publish, "warehouse")
+    withdraw = command("withdraw", _withdraw, "warehouse")
+    withdraw.add_argument("files", nargs="*", help="names of capture files")
+    withdraw.add_argument("--copies", action="store_true", help="also withdraw all copied files")
+    compact = command("compact", _compact, "table")
+    compact.add_argument(
+        "days", nargs="*", type=datetime.date.fromisoformat, help="only these days, as yyyy-mm-dd"
     )
-    command("compact", _compact, "table").add_argument(
-        "days", nargs="+", type=datetime.date.fromisoformat, help="days as yyyy-mm-dd"
+    compact.add_argument(
+        "--target-mb", type=int, default=TARGET_FILE_BYTES // 1024**2, help="size of a full file"
     )
     command("clean", _clean, "records", "table").add_argument(
         "--correct",

@@ -41,9 +41,9 @@ def capture_date(time: Column | str) -> Column:
     return F.to_date(time)
 
 
-def is_one_of(day: Column, days: Iterable[datetime.date]) -> Column:
+def is_one_of(day: Column, days: Iterable[datetime.date | str]) -> Column:
     """Whether a date is among ``days``. They travel as text, which also works before year 1000."""
-    return day.isin([each.isoformat() for each in days])
+    return day.isin([str(each) for each in days])
 
 
 def week_start(time: Column | str) -> Column:

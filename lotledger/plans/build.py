@@ -3,16 +3,17 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lotledger.functions.files import capture_time
+from lotledger.analytics.reports import headline_metrics
 from lotledger.history.cleaning import build_snapshots, count_unstamped
 from lotledger.history.corrections import NO_CORRECTIONS, Corrections
 from lotledger.history.merging import is_complete, newest_downloaded
 from lotledger.history.record_checks import STAMP_REASONS, rejected_rows
 from lotledger.plans.warehouse import Warehouse
 from lotledger.session import materialize, run_together
+from lotledger.sources.filesystem import partition_days
 from lotledger.sources.landing import parse_captures, require_captures
 from lotledger.sources.merged_csv import parse_downloads
 from lotledger.sources.tables import store
@@ -46,12 +47,7 @@ def build_history(
     raw: DataFrame, table_path: str, corrections: Corrections = NO_CORRECTIONS
 ) -> Stored:
     """Replace the table at ``table_path`` with the cleaned records."""
-    history = build_snapshots(raw, corrections)
-    rows, unstamped = run_together(
-        raw.sparkSession,
-        lambda: store(history, table_path, "scraped_date"),
-        lambda: count_unstamped(raw),
-    )
+    rows, unstamped = _store_cleaned(raw, table_path, corrections)
     return _reported(table_path, rows, {"no_valid_stamp": unstamped})
 
 
@@ -61,12 +57,8 @@ def rebuild(files: DataFrame, warehouse: Warehouse) -> BuildReport:
     Without a CSV file it raises ``NoCaptureFiles`` before any output is touched.
     """
     require_captures(files)
-    _, unstamped = run_together(
-        warehouse.spark,
-        lambda: warehouse.history.overwrite(build_snapshots(parse_captures(files))),
-        parse_captures(files.where(capture_time("file_name").isNull())).count,
-    )
-    totals = warehouse.publish()
+    history, unstamped = _store_cleaned(parse_captures(files), warehouse.history.path)
+    _, totals = run_together(warehouse.spark, warehouse.publish, headline_metrics(history).first)
     report = BuildReport(totals.rows_count, totals.unique_plates, totals.snapshots_count, unstamped)
     log.info("Rebuilt %s: %s", warehouse.root, report)
     return report
@@ -96,6 +88,17 @@ def restore_history(downloads: DataFrame, table_path: str) -> Stored:
     return _reported(table_path, rows, {"incomplete": incomplete})
 
 
+def _store_cleaned(
+    raw: DataFrame, table_path: str, corrections: Corrections = NO_CORRECTIONS
+) -> tuple[DataFrame, int]:
+    """Store the history of some records, and count those without a capture time on the way."""
+    tally = Observation()
+    rows = store(build_snapshots(raw, corrections, tally), table_path, "scraped_date")
+    # Once a stage turns out empty, Spark drops it from the plan, and its tally with it.
+    has_rows = partition_days(rows, "scraped_date")
+    return rows, tally.get["unstamped"] if has_rows else count_unstamped(raw)
+
+
 def _reported(table_path: str, rows: DataFrame, set_aside: dict[str, int]) -> Stored:
     level = logging.WARNING if any(set_aside.values()) else logging.INFO
     log.log(level, "Wrote %s; records set aside: %s", table_path, set_aside)

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.analytics.reports import daily_summary
+from lotledger.analytics.reports import daily_summary, latest_rows
 from lotledger.functions.times import is_one_of
 from lotledger.history import cleaning, corrections
 from lotledger.plans import build, capture, load
 from lotledger.plans.warehouse import Warehouse, open_snapshots
 from lotledger.schemas import RAW_FIELDS
-from lotledger.session import scratch_folder, spread
+from lotledger.session import materialize, scratch_folder, spread
 from lotledger.sources import landing, merged_csv
 from lotledger.sources.inputs import input_path, read_history, read_input, read_raw_listings
 from lotledger.sources.tables import history_table, summary_table
+from lotledger.streaming.ingest import follow_into_warehouse
 
 
 def read_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,25 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged records, then follow the files; what table and export show after each."""
+    warehouse = _stored_copy(spark, data_dir)
+    warehouse.publish()
+    load.load_records(read_raw_listings(spark, data_dir), warehouse)
+    after_load = materialize(_published_figures(warehouse, "load"))
+    files = landing.stream_files(spark, input_path(data_dir, "capture_files"))
+    follow_into_warehouse(files, warehouse, scratch_folder(spark, "progress")).result()
+    return after_load.union(_published_figures(warehouse, "follow"))
+
+
+def withdraw_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the copied files from a stored copy of the history; return the rows of both."""
+    warehouse = _stored_copy(spark, data_dir)
+    load.withdraw_copies(warehouse)
+    kept = warehouse.history.read().withColumn("withdrawn", F.lit(False))
+    return kept.union(warehouse.withdrawn.read().withColumn("withdrawn", F.lit(True)))
+
+
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's summary, then restate and mark the days that the staged records touch."""
     history = read_history(spark, data_dir)
@@ -97,3 +117,28 @@ def restore_history_from_exports(spark: SparkSession, data_dir: str) -> DataFram
     """Recover a history table from overlapping downloads of the export; the newest wins."""
     downloads = merged_csv.read_downloads(spark, input_path(data_dir, "merged_exports"))
     return build.restore_history(downloads, scratch_folder(spark, "snapshots-restored")).rows
+
+
+def _stored_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.history.overwrite(read_history(spark, data_dir))
+    return warehouse
+
+
+def _published_figures(warehouse: Warehouse, refresh: str) -> DataFrame:
+    """Each day's summary and its rows of the newest capture, by the views and by the export."""
+    exported = materialize(merged_csv.read_export(warehouse.spark, warehouse.export_path))
+    sources = {
+        "table": (warehouse.daily_summary.read(), warehouse.latest_snapshot.read()),
+        "export": (daily_summary(exported), latest_rows(exported)),
+    }
+    by_table, by_export = (
+        summary.join(latest.groupBy("scraped_date").count(), "scraped_date", "left").select(
+            F.lit(refresh).alias("refresh"),
+            F.lit(source).alias("source"),
+            *summary.columns,
+            F.coalesce("count", F.lit(0)).alias("latest_rows"),
+        )
+        for source, (summary, latest) in sources.items()
+    )
+    return by_table.union(by_export)

@@ -6,27 +6,31 @@ Any Parquet reader can open these tables. They allow one writer at a time.
 import datetime
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from lotledger.functions.times import is_one_of, week_start
 from lotledger.operators.joins import Lookup
-from lotledger.schemas import DAILY_SUMMARY, DATE, HISTORY, LONG
-from lotledger.session import materialize
+from lotledger.schemas import DAILY_SUMMARY, DATE, HISTORY, LONG, TEXT
+from lotledger.session import run_together
 from lotledger.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
 
 Dates = Collection[datetime.date]
+Partitions = Collection[datetime.date | str]
 
 # A table's journal lies beside it, where overwriting the table cannot reach it.
 JOURNAL_SUFFIX = ".journal"
 COMPLETE = "_COMPLETE"
 APPLIED = "_APPLIED"
+VERSION = "_VERSION"
+
+TARGET_FILE_BYTES = 128 * 1024**2
 
 
 @dataclass(eq=False)
@@ -34,7 +38,7 @@ class StoredTable:
     """A Parquet folder with a fixed schema, optionally partitioned by a date.
 
     ``partition`` names a date column of the schema or, with ``partition_value``, a date that is
-    derived from each row only to place it, such as its month.
+    derived from each row only to place it, such as its month, or a text of ``partition_type``.
     """
 
     spark: SparkSession
@@ -42,11 +46,12 @@ class StoredTable:
     schema: StructType
     partition: str | None = None
     partition_value: Column | None = None
+    partition_type: DataType = DATE
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
-    def read(self, partitions: Dates | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows stored now, if any. With ``partitions``, the others are not even listed."""
         return self._scan(self.path, partitions).select(*self.schema.names)
 
@@ -54,16 +59,18 @@ class StoredTable:
         """Replace the whole table with rows that were computed from other data."""
         Location(self.spark, self.path).check_replaceable()
         self.recover()
+        self._advance_version()
         self._writer(rows).mode("overwrite").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
+        self._advance_version()
         # With its own attempt number, a job cannot commit task output that a stopped job left.
         attempt = uuid.uuid4().int % 2**31
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.path)
 
-    def rewrite(self, rows: DataFrame, partitions: Dates = ()) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Partitions = ()) -> None:
         """Replace ``partitions``, or an unpartitioned table, with rows that may derive from it.
 
         Spark swaps files in several steps, so the rows are first written to a journal, from which
@@ -72,69 +79,145 @@ class StoredTable:
         if not self.exists():
             self.append(rows)
             return
-        Location(self.spark, self.path).check_replaceable()
-        entry = self._journal() / uuid.uuid4().hex
-        self._placed(rows).write.parquet(str(entry))
-        (entry / COMPLETE).touch()
-        self._apply(entry)
-        if partitions:
-            for date in set(partitions) - set(dates_in(self._scan(str(entry)), self.partition)):
-                self._empty_partition(date)
-        entry.remove()
-
-    def merge(self, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None) -> None:
+        self._advance_version()
+        self._swap(rows, partitions)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        replaced: DataFrame | None = None,
+        salt_by: Sequence[str] = (),
+    ) -> list:
         """Remove the stored rows of every key in ``replaced`` (default: ``rows``) and add ``rows``.
 
-        Only partitions that lose rows are rewritten; all others are just appended to. If the key
-        includes the partition column, other partitions are not even read. Merging the same rows
-        again, also after a stop, leaves the same table.
+        Returns the partitions that change. Only those that lose rows are rewritten; all others are
+        just appended to. If the key tells a row's partition, others are not even read. ``salt_by``
+        names columns that vary within a key. The merge stays in the journal from its first write
+        to its last, and merging the same rows again leaves the same table.
         """
         if self.partition is None:
             raise ValueError(f"Only a partitioned table can be merged into: {self.path}")
         self.recover()
-        if not self.exists():
-            self.append(rows)
-            return
-        rows = materialize(self._placed(rows))
-        keys = Lookup((rows if replaced is None else replaced).select(*key).distinct(), key)
-        searched = dates_in(keys.table, self.partition) if self.partition in key else None
-        stored = self._scan(self.path, searched)
+        entry = self._journal() / f"merge-{uuid.uuid4().hex}"
+        self._placed(rows).write.parquet(str(entry / "rows"))
+        keyed = self._scan(str(entry / "rows")) if replaced is None else replaced
+        keys = keyed.select(*key).distinct()
+        keys.write.parquet(str(entry / "keys"))
+        (entry / COMPLETE).touch()
+        changed = self._apply_merge(entry, keys.schema, salt_by)
+        entry.remove()
+        return changed
+
+    def file_counts(self) -> DataFrame:
+        """Each partition's number of data ``files`` and their ``bytes``; no file is opened."""
+        files = self.spark.read.format("binaryFile").load(self.path)
+        value = F.regexp_extract("path", f"/{self.partition}=([^/]+)/[^/]+$", 1)
+        return files.groupBy(value.try_cast(self.partition_type).alias(self.partition)).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+
+    def compact(
+        self, partitions: Partitions | None = None, target_bytes: int = TARGET_FILE_BYTES
+    ) -> list:
+        """Rewrite the partitions that fewer files of ``target_bytes`` would hold, and return them.
+
+        No row changes. With ``partitions``, only those are considered.
+        """
+        self.recover()
+        compacted = set()
+        # Gathered rows compress better, so a large partition may turn out to need fewer files yet.
+        while needed := self._fragmented(partitions, target_bytes):
+            self._swap(self.read(needed), needed, files=needed)
+            compacted.update(needed)
+        return sorted(compacted)
+
+    def version(self) -> str | None:
+        """A text that changes whenever the rows do, from the first ``track_version`` on."""
+        return (self._journal() / VERSION).read_text()
+
+    def track_version(self) -> str:
+        """The ``version``, which is begun if there is none yet."""
+        if not self.version():
+            (self._journal() / VERSION).write_text(uuid.uuid4().hex)
+        return self.version()
+
+    def interrupted_writes(self) -> list[Location]:
+        """Journal entries that are not fully applied. While there is one, rows may be missing."""
+        return self._pending("*")
 
-        stored_keys = stored.select(*dict.fromkeys([*key, self.partition]))
-        losing = dates_in(keys.join(stored_keys, "left_semi"), self.partition)
+    def recover(self) -> None:
+        """Finish a write that an earlier run began. Call it before reading in order to write."""
+        for entry in self._pending("*"):
+            log.warning("Completing an interrupted write; %s can be deleted afterwards", entry)
+            if not (entry / "keys").exists():
+                self._apply(entry)
+        for entry in self._pending("merge-*"):
+            self._apply_merge(entry, self.spark.read.parquet(str(entry / "keys")).schema)
+
+    def partitions_of(self, keys: DataFrame) -> Partitions | None:
+        """The partitions, or glob patterns for them, that can hold these keys; None for any."""
+        return dates_in(keys, self.partition) if self.partition in keys.columns else None
+
+    def _pending(self, pattern: str) -> list[Location]:
+        entries = self._journal().glob(pattern)
+        return [e for e in entries if (e / COMPLETE).exists() and not (e / APPLIED).exists()]
+
+    def _advance_version(self) -> None:
+        if (marker := self._journal() / VERSION).exists():
+            marker.write_text(uuid.uuid4().hex)
+
+    def _fragmented(self, partitions: Partitions | None, target_bytes: int) -> dict:
+        """The partitions that have more files than they need, with the number that they need."""
+        counts = self.file_counts().withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
+        if partitions is not None:
+            counts = counts.where(is_one_of(F.col(self.partition), partitions))
+        return dict(counts.where("files > needed").select(self.partition, "needed").collect())
+
+    def _apply_merge(self, entry: Location, key: StructType, salt_by: Sequence[str] = ()) -> list:
+        rows = self._scan(str(entry / "rows"))
+        losing = []
+        if self.exists():
+            keys = self.spark.read.schema(key).parquet(str(entry / "keys"))
+            stored = self._scan(self.path, self.partitions_of(keys))
+            lookup = Lookup(keys, key.names, is_stored=True)
+            placed_keys = stored.select(*dict.fromkeys([*key.names, self.partition]))
+            losing = dates_in(lookup.matching(placed_keys), self.partition)
         is_losing = is_one_of(F.col(self.partition), losing)
         if losing:
-            kept = keys.join(stored.where(is_losing), "left_anti")
+            kept = lookup.join(stored.where(is_losing), "left_anti", salt_by)
             self.rewrite(kept.unionByName(rows.where(is_losing)), losing)
-        self.append(rows.where(~is_losing))
-
-    def compact(self, partitions: Dates) -> None:
-        """Gather the many small files that appends have left in some partitions."""
-        self.recover()
-        self.rewrite(self.read(partitions))
-
-    def interrupted_rewrites(self) -> list[Location]:
-        """Journal entries whose swap has not finished. While there is one, rows may be missing."""
-        entries = self._journal().glob("*")
-        return [e for e in entries if (e / COMPLETE).exists() and not (e / APPLIED).exists()]
+        _, gaining = run_together(
+            self.spark,
+            lambda: self.append(rows.where(~is_losing)),
+            lambda: dates_in(rows, self.partition),
+        )
+        (entry / APPLIED).touch()
+        return sorted({*losing, *gaining})
 
-    def recover(self) -> None:
-        """Finish a rewrite that an earlier run began. Call it before reading in order to write."""
-        for entry in self.interrupted_rewrites():
-            log.warning("Completing an interrupted rewrite; %s can be deleted afterwards", entry)
-            self._apply(entry)
+    def _swap(self, rows: DataFrame, partitions: Partitions, files: Mapping | None = None) -> None:
+        for folder in [f"/{self.partition}={value}" for value in partitions] or [""]:
+            Location(self.spark, self.path + folder).check_replaceable()
+        entry = self._journal() / uuid.uuid4().hex
+        self._placed(rows).write.parquet(str(entry))
+        (entry / COMPLETE).touch()
+        self._apply(entry, files)
+        if partitions:
+            for value in set(partitions) - set(dates_in(self._scan(str(entry)), self.partition)):
+                self._empty_partition(value)
+        entry.remove()
 
     def _journal(self) -> Location:
         return Location(self.spark, self.path.rstrip("/") + JOURNAL_SUFFIX)
 
-    def _apply(self, entry: Location) -> None:
-        writer = self._writer(self._scan(str(entry))).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+    def _apply(self, entry: Location, files: Mapping | None = None) -> None:
+        writer = self._writer(self._scan(str(entry)), files)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         (entry / APPLIED).touch()
 
-    def _empty_partition(self, date: datetime.date) -> None:
+    def _empty_partition(self, value: datetime.date | str) -> None:
         nothing = empty_frame(self.spark, self.schema).drop(self.partition)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={date}")
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={value}")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """The table's columns and, if it is derived, the partition column."""
@@ -143,17 +226,58 @@ class StoredTable:
             return rows
         return rows.withColumn(self.partition, self.partition_value)
 
-    def _scan(self, path: str, partitions: Dates | None = None) -> DataFrame:
-        derived = [] if self.partition_value is None else [StructField(self.partition, DATE)]
+    def _scan(self, path: str, partitions: Partitions | None = None) -> DataFrame:
+        fields = [*self.schema]
+        if self.partition_value is not None:
+            fields.append(StructField(self.partition, self.partition_type))
         folders = None if partitions is None else _folders(self.partition, partitions)
-        return _read(self.spark, path, StructType([*self.schema, *derived]), folders)
+        return _read(self.spark, path, StructType(fields), folders)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, files: Mapping | None = None) -> DataFrameWriter:
+        """A writer that gives each partition at most so many ``files``, or as its size demands."""
+        rows = self._placed(rows)
         if self.partition is None:
-            return self._placed(rows).write
-        # Rebalancing gathers a small partition in one file and splits a huge one over many tasks.
-        writer = self._placed(rows).hint("rebalance", self.partition).write
-        return writer.partitionBy(self.partition).option("partitionOverwriteMode", "static")
+            return rows.write
+        if files:
+            counts = F.map_from_arrays(F.lit(list(map(str, files))), F.lit(list(files.values())))
+            part = F.pmod(F.xxhash64(*rows.columns), counts[F.col(self.partition).cast("string")])
+            rows = rows.repartition(self.partition, part)
+        else:
+            rows = rows.hint("rebalance", self.partition)
+        return rows.write.partitionBy(self.partition).option("partitionOverwriteMode", "static")
+
+
+class KeyedTable(StoredTable):
+    """The current rows of each ``key``, filed by a hash of the key and by its last active ``week``.
+
+    An update reads only the buckets of its keys, and within those rewrites only the weeks in which
+    they were last active. Keys that have gone quiet, in time nearly all, are left alone. A table
+    must keep its number of ``buckets``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        week: Column,
+        buckets: int,
+    ):
+        self.key, self.bucket = key, F.pmod(F.xxhash64(key), F.lit(buckets))
+        super().__init__(spark, path, schema, "shelf", F.concat_ws("_", self.bucket, week), TEXT)
+
+    def partitions_of(self, keys: DataFrame) -> Partitions:
+        return [f"{bucket}_*" for (bucket,) in keys.select(self.bucket).distinct().collect()]
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the given keys."""
+        keys = keys.select(self.key).distinct()
+        return self.read(self.partitions_of(keys)).join(keys, self.key, "left_semi")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of their keys."""
+        self.merge(rows, [self.key])
 
 
 class CalendarTable(StoredTable):
@@ -242,9 +366,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def _folders(column: str, dates: Dates) -> str:
-    """A glob pattern for the partition folders of some dates."""
-    return f"{column}={{{','.join(map(str, sorted(dates)))}}}"
+def _folders(column: str, partitions: Partitions) -> str:
+    """A glob pattern for the folders of some partitions."""
+    return f"{column}={{{','.join(map(str, sorted(partitions)))}}}"
 
 
 def _read(spark: SparkSession, root: str, schema: StructType, folders: str | None) -> DataFrame:

@@ -10,10 +10,14 @@ from lotledger.analytics.sites import offer_mismatches
 from lotledger.functions.amounts import effective_price
 from lotledger.functions.times import capture_date, week_start
 from lotledger.schemas import CAPTURE, DATE, HISTORY_KEY, INT, LOCAL_TIME, LONG, TEXT, schema_of
+from lotledger.session import materialize
 from lotledger.sources.filesystem import Location
-from lotledger.sources.tables import BatchLog, StoredTable
+from lotledger.sources.tables import BatchLog, KeyedTable, StoredTable
 from lotledger.streaming.runner import RunningJob, Target, start
 
+# More buckets make a small batch cheaper, and make a large one write more files.
+PLATE_BUCKETS = 8
+
 SESSIONS = schema_of(
     plate=TEXT,
     first_seen=LOCAL_TIME,
@@ -27,12 +31,10 @@ MISMATCHES = schema_of(
 )
 
 
-def follow_plate_state(history: DataFrame, target: Target) -> RunningJob:
-    """Keep one current record per plate in Spark's state store, and upsert those that change.
-
-    The table is filed by the week of the last sighting, so that the plates that have left the
-    market, which in time are nearly all, are not rewritten.
-    """
+def follow_plate_state(
+    history: DataFrame, target: Target, buckets: int = PLATE_BUCKETS
+) -> RunningJob:
+    """Keep one current record per plate in Spark's state store, and upsert those that change."""
     newest = F.max(F.struct(*CAPTURE, "listing_type", effective_price().alias("price")))
     plates = history.groupBy("plate_number").agg(
         F.min("scraped_at").alias("first_seen"),
@@ -44,19 +46,16 @@ def follow_plate_state(history: DataFrame, target: Target) -> RunningJob:
         newest["price"].alias("price"),
     )
     spark = history.sparkSession
-    table = StoredTable(spark, target.table, plates.schema, "active_week", week_start("last_seen"))
-    changed = StoredTable(spark, target.state("changed"), plates.schema)
-
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        # A stateful batch runs without adaptive execution, which the merge needs to size its files.
-        changed.overwrite(batch)
-        table.merge(changed.read(), ["plate_number"])
-
-    return start(plates, target, apply_batch, table.read)
+    week = week_start("last_seen")
+    table = KeyedTable(spark, target.table, plates.schema, "plate_number", week, buckets)
+    return start(plates, target, lambda changed, _: table.upsert(changed), table.read)
 
 
 def follow_sessions(
-    history: DataFrame, target: Target, gap_hours: int = SESSION_GAP_HOURS
+    history: DataFrame,
+    target: Target,
+    gap_hours: int = SESSION_GAP_HOURS,
+    buckets: int = PLATE_BUCKETS,
 ) -> RunningJob:
     """Keep each bare plate's stays on the market, joining two when a late row fills their gap.
 
@@ -64,7 +63,7 @@ def follow_sessions(
     This job restates just the sessions of the batch's plates.
     """
     spark = history.sparkSession
-    sessions = StoredTable(spark, target.table, SESSIONS, "active_week")
+    sessions = KeyedTable(spark, target.table, SESSIONS, "plate", F.col("active_week"), buckets)
     restated = StoredTable(spark, target.state("restated"), SESSIONS)
 
     def read() -> DataFrame:
@@ -74,13 +73,13 @@ def follow_sessions(
         # Counts add up, so a replayed batch must reuse its result rather than compute it again.
         computed = Location(spark, f"{restated.path}/_BATCH_{batch_id}")
         if not computed.exists():
-            sightings = daily_sightings(batch)
-            known = read().join(sightings.select("plate"), "plate", "left_semi")
+            sightings = materialize(daily_sightings(batch))
+            known = sessions.rows_of(sightings).drop("active_week")
             last_active = F.max("last_seen").over(Window.partitionBy("plate"))
             merged = merge_sessions(known.unionByName(sightings), gap_hours)
             restated.overwrite(merged.withColumn("active_week", week_start(last_active)))
             computed.touch()
-        sessions.merge(restated.read(), ["plate"])
+        sessions.upsert(restated.read())
 
     rows = history.select("plate_number", "scraped_at", "current_offer")
     return start(rows, target, apply_batch, read)
@@ -104,7 +103,7 @@ def follow_offer_mismatches(history: DataFrame, target: Target) -> RunningJob:
         logged.write(batch_id, batch)
         days = logged.days_of(batch_id)
         near = logged.read_days({day + datetime.timedelta(s) for day in days for s in (-1, 0, 1)})
-        pairs = offer_mismatches(near).where(F.greatest("a.batch_id", "b.batch_id") == batch_id)
+        pairs = offer_mismatches(near, is_new=F.col("batch_id") == batch_id)
         sides = [f"{side}.{name}" for side in "ab" for name in (*HISTORY_KEY, "current_offer")]
         mismatches.write(batch_id, pairs.select(*sides).toDF(*MISMATCHES.names))
 

@@ -4,6 +4,7 @@ import pytest
 
 from lotledger.cli import main
 from lotledger.sources.inputs import input_path
+from lotledger.sources.merged_csv import read_export
 from tests.comparing import assert_same_rows
 
 
@@ -37,7 +38,7 @@ def test_from_pages_to_answers(spark, run, usual_dir, tmp_path):
     archive, landing, warehouse = (tmp_path / name for name in ("archive", "landing", "warehouse"))
     run("archive", input_path(usual_dir, "saved_pages"), archive)
     report = run("daily", archive, landing, warehouse)
-    assert f"files_written: {len(list(landing.iterdir()))}\n" in report
+    assert f"files_written: {len(list(landing.glob('*/*.csv')))}\n" in report
     history = spark.read.parquet(str(warehouse / "snapshots")).collect()
     assert f"rows_count: {len(history)}\n" in report
 
@@ -59,7 +60,22 @@ def test_stream_and_packed_build_give_the_same_table(spark, run, usual_dir, tmp_
     run("follow", landing, tmp_path / "live", tmp_path / "checkpoint")
     built = spark.read.parquet(str(tmp_path / "warehouse/snapshots"))
     assert {row.min_increment for row in built.collect()} == {None}
-    assert_same_rows(spark.read.parquet(str(tmp_path / "live")), built)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "live/snapshots")), built)
+    assert_same_rows(read_export(spark, str(tmp_path / "live/merged_csv")), built)
+
+
+def test_follow_publish_and_withdraw(spark, run, tmp_path):
+    landing, warehouse = tmp_path / "landing", tmp_path / "warehouse"
+    landing.mkdir()
+    names = ["a_20240301_080000.csv", "a_20240301_080000 (1).csv", "b_20240302_080000.csv"]
+    for name in names:
+        (landing / name).write_text("plate_number\n7\n")
+    assert "no history" in run("publish", warehouse, status=1)
+    run("follow", landing, warehouse, tmp_path / "checkpoint", "--table-only")
+    run("publish", warehouse)
+    assert "days_refreshed: 2" in run("withdraw", warehouse, names[2], "unknown.csv", "--copies")
+    exported = read_export(spark, str(warehouse / "merged_csv"))
+    assert [row.source_file for row in exported.collect()] == names[:1]
 
 
 def test_commands_on_staged_records_and_downloads(spark, run, awkward_dir, tmp_path):

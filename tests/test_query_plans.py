@@ -4,13 +4,19 @@ import re
 
 from pyspark.sql import functions as F
 
-from lotledger.analytics import auctions, reports
+from lotledger.analytics import auctions, reports, sites
 from lotledger.history.cleaning import build_snapshots
+from lotledger.history.merging import files_of
+from lotledger.history.record_checks import rejected_rows
+from lotledger.operators import joins
 from lotledger.pages.extraction import extract_listings
 from lotledger.plans.console import LATEST_IN_CONTEXT
 from lotledger.plans.warehouse import register_views
 from lotledger.sources.inputs import read_history, read_input, read_raw_listings
 from lotledger.sources.landing import parse_captures
+from lotledger.sources.tables import history_table
+from tests.comparing import rows_of
+from tests.faults import data_files
 from tests.planning import plan_of
 from tests.rows import history, listing
 
@@ -42,6 +48,46 @@ def test_offer_filter_reaches_the_scan(spark, usual_dir):
     assert "GreaterThan(current_offer,0)" in plan
 
 
+def test_newest_capture_is_found_by_reading_one_day(spark, tmp_path):
+    table = history_table(spark, str(tmp_path / "history"))
+    old, newest, withdrawn = (listing("7", f"2024-03-0{day} 08:00", day) for day in (1, 2, 3))
+    table.overwrite(history(spark, old, newest, withdrawn))
+    table.merge(history(spark), ["source_file"], replaced=history(spark, withdrawn))
+    for path in data_files(tmp_path / "history/scraped_date=2024-03-01"):
+        path.write_text("damaged for the test")
+
+    latest = reports.latest_rows(table.read())
+    assert "PartitionFilters: []" not in plan_of(latest) and rows_of(latest) == [newest]
+    assert reports.latest_capture_time(table.read()).first()[0].day == 2
+
+
+def test_huge_file_is_probed_as_one_key_from_two_columns(spark, usual_dir, configure):
+    configure({joins.BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = read_history(spark, usual_dir)
+    probe = files_of(stored).matching(stored.select("source_file", "scraped_date"))
+    plan = plan_of(probe)
+    assert "struct<source_file:string,scraped_date:date>" in plan
+    assert re.search(r"HashAggregate[^\n]*\n(?:[^\n]*Filter[^\n]*\n)?[^\n]*FileScan", plan)
+
+
+def test_quarantine_shuffles_only_the_records_of_repeated_plates(spark, usual_dir):
+    invalid, _, contested = plan_of(rejected_rows(read_raw_listings(spark, usual_dir))).partition(
+        "FileScan"
+    )
+    assert "Exchange" not in invalid and "FileScan" not in contested
+
+
+def test_equal_offers_form_no_pairs(spark):
+    sightings = spark.range(100_000).selectExpr(
+        "'7' AS plate_number",
+        "concat(if(id % 2 = 0, 'a_', 'a_side_'), id) AS source_file",
+        "100 AS current_offer",
+        "TIMESTAMP_NTZ '2024-03-01 08:00' AS scraped_at",
+    )
+    pairs = sites.offer_mismatches(sightings)
+    assert pairs.collect() == [] and "EmptyRelation" in plan_of(pairs)
+
+
 def test_hot_plate_is_split_in_the_sql_question(spark, configure):
     configure(
         {

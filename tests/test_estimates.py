@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotledger.analytics import estimates
 from lotledger.queries import estimates as queries
 from lotledger.sources.inputs import read_history
+from lotledger.sources.merged_csv import read_export
 from tests.comparing import assert_same_rows
 
 
@@ -57,13 +58,17 @@ def test_quantiles_are_prices_near_their_rank(spark, data_dir):
             assert min(abs(place - fraction * count) for place in places) <= 0.001 * count + 1
 
 
-def test_sample_holds_whole_histories_of_a_twentieth_of_the_plates(spark, data_root):
+def test_sample_holds_whole_histories_of_a_twentieth_of_the_plates(
+    spark, data_root, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path))
     data_dir = str(data_root / "sf0.01")
     history = read_history(spark, data_dir)
     rows, sample = history.collect(), queries.sample_plate_histories(spark, data_dir).collect()
     plates, chosen = ({bare(row.plate_number) for row in part} for part in (rows, sample))
     assert abs(len(chosen) - 0.05 * len(plates)) <= 4 * math.sqrt(0.0475 * len(plates)) + 1
     assert_same_rows(sample, [row for row in rows if bare(row.plate_number) in chosen])
+    assert_same_rows(read_export(spark, str(tmp_path)), sample)
 
     auctions = history.where(F.col("listing_type") == "auction").repartition(3)
     expected = [row for row in sample if row.listing_type == "auction"]

@@ -11,7 +11,6 @@ All record batches but the last have the same number of rows, and the file's foo
 so any sequence of a memory-mapped file is reached in constant time.
 """
 
-import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -100,7 +99,7 @@ def write_token_files(
     if folder.glob("*"):
         raise FileExistsError(f"Not writing token files to {folder}: it is not empty.")
     folder.make_folder()
-    address, shared = _arrow_address(folder), share(spark, encoder)
+    address, shared = folder.arrow_uri, share(spark, encoder)
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     rows = documents.select(F.col("doc_id").cast("long"), "text")
@@ -136,7 +135,7 @@ def _read(
     spark: SparkSession, path: str, describe: Callable[[pa.ListArray], Columns], schema: str
 ) -> DataFrame:
     folder = Location(spark, path)
-    address = _arrow_address(folder)
+    address = folder.arrow_uri
     manifest = spark.read.parquet(str(folder / "manifest"))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -148,10 +147,6 @@ def _read(
     return map_batches(file_per_task, read_files, f"doc_id long, start long, {schema}")
 
 
-def _arrow_address(folder: Location) -> str:
-    return re.sub(r"\As3[an]:", "s3:", folder.uri)
-
-
 class _SequenceWriter:
     """Cuts a stream of documents into record batches of whole sequences."""
 

@@ -21,7 +21,8 @@ def test_odd_rows_and_a_salted_flood_of_copies(spark, tmp_path, configure):
     documents = odd_corpus(spark, [*ODD_ROWS, *flood])
     index, digests = DigestIndex(spark, str(tmp_path)), digest_rows(documents)
     index.append(digests)
-    assert_matches_sql(index.resolve(digests), duckdb_with(documents=documents), sql.EXACT_DUPLICATES)
+    tables = duckdb_with(documents=documents)
+    assert_matches_sql(index.resolve(digests), tables, sql.EXACT_DUPLICATES)
 
 
 def test_surviving_rows_are_unchanged(spark, tmp_path, odd, nothing):

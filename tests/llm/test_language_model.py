@@ -20,9 +20,8 @@ END = " "
 class PlainModel:
     def __init__(self, texts, order=3, smoothing=Smoothing()):
         self.order, self.smoothing = order, smoothing
-        self.counts = Counter(
-            ngram[start:] for text in texts for ngram in self.ngrams(text) for start in range(len(ngram))
-        )
+        ngrams = [ngram for text in texts for ngram in self.ngrams(text)]
+        self.counts = Counter(ngram[start:] for ngram in ngrams for start in range(len(ngram)))
         words = [count for ngram, count in self.counts.items() if len(ngram) == 1]
         self.tokens = sum(words)
         self.normaliser = self.tokens + smoothing.added_count * (len(words) + 1)
@@ -56,7 +55,8 @@ def expected_scores(rows, is_trained, order=3):
 
 def random_texts(count):
     chance = random.Random(1)
-    return [" ".join(chance.choices("aaabbcdE", k=chance.choice([0, 1, 2, 9, 200]))) for _ in range(count)]
+    lengths = chance.choices([0, 1, 2, 9, 200], k=count)
+    return [" ".join(chance.choices("aaabbcdE", k=length)) for length in lengths]
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
@@ -66,7 +66,7 @@ def test_any_order_over_many_blocks(spark, order):
     assert_same_rows(scores, expected_scores(list(enumerate(texts)), lambda n: n % 3 == 1, order))
 
 
-@pytest.mark.parametrize("history", [(END,), (END, "a"), ("a", "b"), ("unseen", "a"), ("a", "unseen")])
+@pytest.mark.parametrize("history", [(END,), (END, "a"), ("a", "b"), ("new", "a"), ("a", "new")])
 def test_probabilities_after_any_history_sum_to_one(history):
     model = PlainModel(random_texts(20))
     words = [*"abcde", END, "unknown"]

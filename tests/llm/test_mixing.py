@@ -72,4 +72,5 @@ def test_query(spark, usual_dir, documents):
     expected = [(doc_id, size, sizes[source], targets[source]) for doc_id, source, size in rows]
     assert_same_rows([row[:4] for row in result], expected)
     for row in result:
-        assert row.taken % row.size == 0 and abs(row.taken / row.size - row.target / row.source_size) < 1
+        assert row.taken % row.size == 0
+        assert abs(row.taken / row.size - row.target / row.source_size) < 1

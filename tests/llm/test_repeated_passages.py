@@ -36,7 +36,7 @@ def assert_as_brute_force(result, rows, length):
 
 
 def patchwork(count, length):
-    """Texts of excerpts around the minimum length, periodic ones, and ones that repeat themselves."""
+    """Texts of excerpts around the minimum length, and texts that repeat themselves."""
     chance = random.Random(5)
     source = "".join(chance.choices("ab\x00é", k=40 * length))
 

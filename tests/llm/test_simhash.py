@@ -44,7 +44,8 @@ def expected_groups(rows):
 
 @pytest.mark.parametrize("start", [0, 2**64 - 1, 0x0123456789ABCDEF, 0xD1B54A32D192ED03])
 def test_every_fingerprint_within_three_bits_shares_a_key(start):
-    flips = [sum(1 << n for n in bits) for size in range(4) for bits in combinations(range(64), size)]
+    bits = [1 << n for n in range(64)]
+    flips = [sum(chosen) for size in range(4) for chosen in combinations(bits, size)]
     fingerprints = np.array([start ^ flip for flip in flips], np.uint64).view(np.int64)
     keys, owners = golay.fuzzy_keys(fingerprints)
     assert len(np.unique(owners[np.isin(keys, keys[owners == 0])])) == len(flips)

@@ -28,6 +28,8 @@ Partitions = Collection[datetime.date | str]
 JOURNAL_SUFFIX = ".journal"
 COMPLETE = "_COMPLETE"
 APPLIED = "_APPLIED"
+ABANDONED = "_ABANDONED"
+KEY = "_KEY"
 VERSION = "_VERSION"
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -58,9 +60,14 @@ class StoredTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that were computed from other data."""
         Location(self.spark, self.path).check_replaceable()
-        self.recover()
+        # These are not completed, since a damaged table may be just what stopped them.
+        interrupted = self.interrupted_writes()
+        for entry in interrupted:
+            (entry / ABANDONED).touch()
         self._advance_version()
         self._writer(rows).mode("overwrite").parquet(self.path)
+        for entry in interrupted:
+            (entry / APPLIED).touch()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -101,11 +108,11 @@ class StoredTable:
         self.recover()
         entry = self._journal() / f"merge-{uuid.uuid4().hex}"
         self._placed(rows).write.parquet(str(entry / "rows"))
-        keyed = self._scan(str(entry / "rows")) if replaced is None else replaced
-        keys = keyed.select(*key).distinct()
-        keys.write.parquet(str(entry / "keys"))
+        if replaced is not None:
+            replaced.select(*key).distinct().write.parquet(str(entry / "replaced"))
+        (entry / KEY).write_text(",".join(key))
         (entry / COMPLETE).touch()
-        changed = self._apply_merge(entry, keys.schema, salt_by)
+        changed = self._apply_merge(entry, salt_by)
         entry.remove()
         return changed
 
@@ -144,25 +151,24 @@ class StoredTable:
 
     def interrupted_writes(self) -> list[Location]:
         """Journal entries that are not fully applied. While there is one, rows may be missing."""
-        return self._pending("*")
+        entries = self._journal().glob("*")
+        return [e for e in entries if (e / COMPLETE).exists() and not (e / APPLIED).exists()]
 
     def recover(self) -> None:
         """Finish a write that an earlier run began. Call it before reading in order to write."""
-        for entry in self._pending("*"):
+        entries = self.interrupted_writes()
+        if any((entry / ABANDONED).exists() for entry in entries):
+            raise OSError(f"The build of {self.path} has not finished.")
+        # A merge may have stopped in the middle of a swap, which has to be completed first.
+        for entry in sorted(entries, key=lambda entry: (entry / KEY).exists()):
             log.warning("Completing an interrupted write; %s can be deleted afterwards", entry)
-            if not (entry / "keys").exists():
-                self._apply(entry)
-        for entry in self._pending("merge-*"):
-            self._apply_merge(entry, self.spark.read.parquet(str(entry / "keys")).schema)
+            apply = self._apply_merge if (entry / KEY).exists() else self._apply
+            apply(entry)
 
     def partitions_of(self, keys: DataFrame) -> Partitions | None:
         """The partitions, or glob patterns for them, that can hold these keys; None for any."""
         return dates_in(keys, self.partition) if self.partition in keys.columns else None
 
-    def _pending(self, pattern: str) -> list[Location]:
-        entries = self._journal().glob(pattern)
-        return [e for e in entries if (e / COMPLETE).exists() and not (e / APPLIED).exists()]
-
     def _advance_version(self) -> None:
         if (marker := self._journal() / VERSION).exists():
             marker.write_text(uuid.uuid4().hex)
@@ -174,19 +180,10 @@ class StoredTable:
             counts = counts.where(is_one_of(F.col(self.partition), partitions))
         return dict(counts.where("files > needed").select(self.partition, "needed").collect())
 
-    def _apply_merge(self, entry: Location, key: StructType, salt_by: Sequence[str] = ()) -> list:
+    def _apply_merge(self, entry: Location, salt_by: Sequence[str] = ()) -> list:
         rows = self._scan(str(entry / "rows"))
-        losing = []
-        if self.exists():
-            keys = self.spark.read.schema(key).parquet(str(entry / "keys"))
-            stored = self._scan(self.path, self.partitions_of(keys))
-            lookup = Lookup(keys, key.names, is_stored=True)
-            placed_keys = stored.select(*dict.fromkeys([*key.names, self.partition]))
-            losing = dates_in(lookup.matching(placed_keys), self.partition)
+        losing = self._rewrite_losing(entry, rows, salt_by) if self.exists() else []
         is_losing = is_one_of(F.col(self.partition), losing)
-        if losing:
-            kept = lookup.join(stored.where(is_losing), "left_anti", salt_by)
-            self.rewrite(kept.unionByName(rows.where(is_losing)), losing)
         _, gaining = run_together(
             self.spark,
             lambda: self.append(rows.where(~is_losing)),
@@ -195,6 +192,20 @@ class StoredTable:
         (entry / APPLIED).touch()
         return sorted({*losing, *gaining})
 
+    def _rewrite_losing(self, entry: Location, rows: DataFrame, salt_by: Sequence[str]) -> list:
+        """Merge into the partitions that lose rows, and return those."""
+        key, replaced = (entry / KEY).read_text().split(","), entry / "replaced"
+        keyed = self.spark.read.parquet(str(replaced)) if replaced.exists() else rows
+        keys = Lookup(keyed.select(*key).distinct(), key)
+        stored = self._scan(self.path, self.partitions_of(keys.table))
+        placed_keys = stored.select(*dict.fromkeys([*key, self.partition]))
+        losing = dates_in(keys.matching(placed_keys), self.partition)
+        if losing:
+            is_losing = is_one_of(F.col(self.partition), losing)
+            kept = keys.join(stored.where(is_losing), "left_anti", salt_by)
+            self.rewrite(kept.unionByName(rows.where(is_losing)), losing)
+        return losing
+
     def _swap(self, rows: DataFrame, partitions: Partitions, files: Mapping | None = None) -> None:
         for folder in [f"/{self.partition}={value}" for value in partitions] or [""]:
             Location(self.spark, self.path + folder).check_replaceable()

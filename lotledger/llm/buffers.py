@@ -141,22 +141,31 @@ def extend_hashes(hashes: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Remembers a costly function from words to bytes, and starts anew beyond ``capacity``."""
+    """Remembers a costly function from words to bytes, and starts anew beyond ``max_bytes``."""
 
-    def __init__(self, capacity: int = 1_000_000):
-        self.capacity = capacity
-        self.known: dict[bytes, bytes] = {}
+    _BYTES_PER_ENTRY = 120
+
+    def __init__(self, max_bytes: int = 150 * 1024**2):
+        self._max_bytes = max_bytes
+        self.clear()
+
+    def clear(self) -> None:
+        self._known: dict[bytes, bytes] = {}
+        self._bytes = 0
 
     def apply(self, compute: Callable[[list[bytes]], list[bytes]], words: pa.Array) -> pa.Array:
         """The result for each word; ``compute`` gets only those that are not yet known."""
-        if len(self.known) > self.capacity:
-            self.known.clear()
+        if self._bytes > self._max_bytes:
+            self.clear()
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        results = list(map(self.known.get, distinct))
-        missing = [index for index, result in enumerate(results) if result is None]
+        results = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        missing = np.flatnonzero(np.equal(results, None))
         for first in range(0, len(missing), CHUNK_ROWS):
             part = missing[first : first + CHUNK_ROWS]
-            for index, result in zip(part, compute(distinct[part].tolist())):
-                results[index] = self.known[distinct[index]] = result
+            new = distinct[part].tolist()
+            computed = compute(new)
+            results[part] = np.array(computed, object)
+            self._known.update(zip(new, computed))
+            self._bytes += sum(map(len, new + computed)) + len(new) * self._BYTES_PER_ENTRY
         return pa.array(results, pa.large_binary()).take(encoded.indices)

@@ -22,6 +22,7 @@ from lotledger.llm.buffers import (
     offsets_of,
     owners_of,
     pack,
+    ranges,
     reduce_segments,
     runs,
     unpack,
@@ -29,6 +30,7 @@ from lotledger.llm.buffers import (
 from lotledger.llm.string_kernel import LandmarkKernel
 
 _DROPPED = WHITE_SPACE + punctuation.encode()
+_WORD_BYTES = 96
 _MAX_NEWTON_STEPS = 50
 
 
@@ -43,10 +45,15 @@ class Sentences(NamedTuple):
 def split_sentences(texts: pa.Array) -> Sentences:
     """Split into lower-case words without punctuation; spaced-out l e t t e r s become one word.
 
-    A sentence ends with a line, or with a word that ends in a full stop, ``!`` or ``?``.
+    A sentence ends with a line, or with a word that ends in a full stop, ``!`` or ``?``. A long run
+    without white space is read as several words, which bounds the work and memory for each.
     """
     data, offsets = unpack(pc.utf8_lower(texts))
-    starts, ends, first_words = runs(~is_any_of(data, WHITE_SPACE), offsets)
+    starts, ends, _ = runs(~is_any_of(data, WHITE_SPACE), offsets)
+    pieces = (ends - starts - 1) // _WORD_BYTES + 1
+    starts = np.repeat(starts, pieces) + _WORD_BYTES * ranges(np.zeros_like(pieces), pieces)
+    ends = np.minimum(np.repeat(ends, pieces), starts + _WORD_BYTES)
+    first_words = np.searchsorted(starts, offsets)
     is_kept = ~is_any_of(data, _DROPPED)
     lengths = reduce_segments(is_kept, np.append(starts, len(data)), dtype=np.int64)
 

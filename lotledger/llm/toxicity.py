@@ -113,7 +113,7 @@ def fit_model(
     toxic = reduce_segments(is_insult, sentences.offsets, np.logical_or)
     svm = _fit_sentences(kernel, sentences, clean, toxic, training)
     curve = _fit_curve(_pool_margins(svm, sentences), is_toxic, toxic_share)
-    svm.cache.known.clear()
+    svm.cache.clear()
     return ToxicityModel(svm, curve)
 
 
@@ -164,7 +164,8 @@ def _disguise(words: pa.Array, is_insult: np.ndarray, share: float) -> pa.Array:
     chance = random.Random(0)
     chosen = is_insult & (np.random.default_rng(0).random(len(words)) < share)
     disguised = []
-    for word in words.filter(chosen).cast(pa.string()).to_pylist():
+    for encoded in words.filter(chosen).to_pylist():
+        word = encoded.decode(errors="replace")
         place = chance.randint(1, max(len(word) - 1, 1))
         disguised.append(word[:place] + chance.choice(ascii_lowercase) + word[place:])
     return pc.replace_with_mask(words, pa.array(chosen), pa.array(disguised, words.type))

@@ -38,7 +38,7 @@ def test_runs_end_at_segment_borders():
 
 
 def test_cache_asks_only_for_new_words_and_stays_bounded():
-    asked, cache = [], buffers.WordCache(capacity=2)
+    asked, cache = [], buffers.WordCache(max_bytes=300)
 
     def doubled(words):
         asked.extend(words)

@@ -72,6 +72,12 @@ def test_sentences():
     ]
 
 
+def test_long_run_without_white_space_is_read_whole_in_pieces():
+    text = "a" + "é" * 100_000
+    words = split_sentences(pa.array([text])).words.to_pylist()
+    assert b"".join(words) == text.encode() and max(map(len, words)) < 100
+
+
 @pytest.mark.parametrize("insult", ["idiot", "IDI-OT", "i d i o t", "idiiot", "stuxpid", "morron"])
 def test_disguised_insult_is_toxic(model, insult):
     assert model.score(pa.array([f"you are such a quiet {insult} really"]))[0] >= 0.7

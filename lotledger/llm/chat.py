@@ -92,6 +92,7 @@ def format_conversations(
     the loss mask. A conversation is part 0 alone, unless it has more than ``turns_per_part`` rows;
     its parts then concatenate to the whole. Rows go by turn, null last, then by role and text, and
     repeated rows stay. A null role or text is empty, and rows with a null id are one conversation.
+    Other columns are ignored, and no turns give no rows.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),

@@ -150,7 +150,8 @@ def find_contamination(
     """Add what each document shares with ``benchmark`` (``item_id``, ``text``).
 
     ``n_hit`` of its ``n_words`` words lie in a benchmark window, ``spans`` are their byte ranges,
-    ``items`` the sorted ids as text, and it is ``contaminated`` from ``min_hit_percent`` on.
+    ``items`` the sorted ids as text, and it is ``contaminated`` from ``min_hit_percent`` on. A null
+    text has no words. Every row comes back, and columns of these names are replaced.
     """
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text"

@@ -75,7 +75,10 @@ class DigestIndex:
         )
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """Append a load, and return those of its rows that stand for a text."""
+        """Append a load, and return those of its rows that stand for a text, with all columns.
+
+        Null, empty and blank texts are all one text. An empty load adds and returns nothing.
+        """
         digests = digest_rows(documents)
         self.append(digests)
         own = digests.select("digest").distinct()

@@ -82,7 +82,7 @@ def identify_languages(documents: DataFrame, classifier: LanguageClassifier) ->
     """Add ``lang_pred`` and its probability ``score``; a tie goes to the first language by name.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the classifier
-    had nothing to learn from.
+    had nothing to learn from. Every row comes back, and columns of these names are replaced.
     """
     shared = share(documents.sparkSession, classifier)
     return annotate(

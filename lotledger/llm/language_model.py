@@ -67,7 +67,8 @@ def score_texts(
     null or empty text is just that end. Returns per row ``doc_id``, whether it was ``trained`` on,
     ``n_tokens``, ``n_known`` of them seen in training, the log10 probability by single words
     (``base_score``) and by the whole model (``score``), and the corpus's ``train_tokens``.
-    Without training rows every token is the unknown word, of probability 1.
+    Without training rows every token is the unknown word, of probability 1. Repeated rows each
+    count, other columns are ignored, and no documents give no rows.
     """
     if order < 1:
         raise ValueError("The order must be 1 or more.")

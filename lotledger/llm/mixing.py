@@ -77,7 +77,11 @@ def mix_sources(
     max_rate: float = 3.0,
     seed: int = 0,
 ) -> DataFrame:
-    """Plan the rates by words and emit the mix, with the columns of ``documents``."""
+    """Plan the rates by words and emit the mix, with all columns of ``documents`` unchanged.
+
+    A null or empty text has size 0 but is repeated like the rest of its source. Repeated rows each
+    count, and no documents give no rows.
+    """
     rates = plan_rates(documents, weights, budget_share=budget_share, max_rate=max_rate)
     return repeat_documents(documents, rates, seed)
 

@@ -58,7 +58,7 @@ def strip_repeats(
     ``documents`` must be all the rows that the index was given. Every occurrence goes, the first
     too, also where they overlap or lie in one document or in a repeated row. Returns per row
     ``doc_id``, its ``n_bytes``, the removed ``spans`` and the ``kept`` bytes; a cut may fall inside
-    a character. A null text is empty.
+    a character. A null text is empty, other columns are ignored, and no documents give no rows.
     """
     texts = documents.select(row_key().alias("key"), "text")
     settled = store(index.unique_stretches(), "unique-stretches")

@@ -50,7 +50,8 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``.
 
     That is the smallest id, nulls aside, reachable over fingerprints that differ in at most
-    ``max_distance`` bits.
+    ``max_distance`` bits. Null and empty texts all have fingerprint 0, so they are in one group, as
+    are repeated rows. Other columns are ignored, and no documents give no rows.
     """
     rows = _fingerprint_table(documents, shingle_words)
     keepers = store(_keepers(rows, max_distance), "simhash-groups")

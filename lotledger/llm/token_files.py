@@ -92,7 +92,8 @@ def write_token_files(
 
     A null or empty text is just the end id. Null ids come last, and rows that share an id are all
     written, ordered by a hash of their text. A retried task writes the same file again, a file
-    appears only when whole, and the manifest is written last.
+    appears only when whole, and the manifest is written last. Other columns are ignored, and no
+    documents give an empty manifest.
     """
     spark = documents.sparkSession
     folder = Location(spark, path)

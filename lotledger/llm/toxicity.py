@@ -38,7 +38,12 @@ _UNEXPLAINED_SHARE = 0.005
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the sample, each per class, and the settings of the machine."""
+    """The bounds of the sample and the settings of the machine.
+
+    Of each class, at most ``max_documents`` whole texts with ``max_bytes`` in all are fetched, and
+    the machine sees sentences of theirs with ``max_sentence_words`` in all. ``cost`` weighs errors
+    against the width of the margin, and ``disguised_share`` of the insults get an extra letter.
+    """
 
     max_documents: int = 4000
     max_bytes: int = 8 * 1024**2
@@ -83,7 +88,10 @@ def train_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the text is toxic; 0 if it is null or has no words."""
+    """Add ``score``, the probability that the text is toxic; 0 if it is null or has no words.
+
+    Every row comes back, repeated ones too, and a column that is already named so is replaced.
+    """
     shared = share(documents.sparkSession, model)
     return annotate(
         documents,
@@ -236,7 +244,9 @@ def _fit_curve(pooled: np.ndarray, is_toxic: np.ndarray, toxic_share: float) ->
         explained = is_toxic * scores / (scores + _UNEXPLAINED_SHARE * (1 - scores))
         gradient = pooled.T @ (weights * (scores - explained)) + ridge * curve
         hessian = pooled.T * (weights * scores * (1 - scores)) @ pooled + ridge * np.eye(len(curve))
-        curve -= np.linalg.solve(hessian, gradient)
+        step = np.linalg.solve(hessian, gradient)
+        # A full step can overshoot where the classes are almost separable.
+        curve -= step / max(np.abs(step).max(), 1)
     return curve
 
 

@@ -10,12 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lotledger.llm.buffers import extend_hashes
+from lotledger.llm.buffers import extend_hashes, sort_with_order
 
 END = 0
 
 _ROOT = 0
-_LANE_TOKENS = 128
+_LANE_TOKENS = 16
 
 
 @dataclass(frozen=True)
@@ -44,20 +44,21 @@ class Ngrams(NamedTuple):
 
 def ngrams_by_order(tokens: np.ndarray, word_keys: np.ndarray, order: int) -> Iterator[Ngrams]:
     """The n-grams of a block for each order from 1 to ``order``."""
-    size = len(word_keys)
-    nothing = np.zeros(size, np.int32)
-    shorter = Ngrams(word_keys, np.arange(size), nothing, nothing, tokens)
+    word_bits = len(word_keys).bit_length()
+    nothing = np.zeros(len(word_keys), np.int64)
+    shorter = Ngrams(word_keys, np.arange(len(word_keys)), nothing, nothing, tokens)
     yield shorter
     for length in range(2, order + 1):
-        before = np.roll(shorter.at, 1)
-        valid = (before >= 0) & ((np.roll(tokens, 1) != END) | (length == 2))
-        codes = before[valid].astype(np.int64) << 32 | tokens[valid]
-        codes, numbers = np.unique(codes, return_inverse=True)
-        histories, words = (codes >> 32).astype(np.int32), codes.astype(np.int32)
+        before = np.roll(shorter.at if length == 2 else np.where(tokens == END, -1, shorter.at), 1)
+        codes, ends = sort_with_order(np.left_shift(before + 1, word_bits, dtype=np.int64) | tokens)
+        first = np.searchsorted(codes, 1 << word_bits)
+        codes, ends = codes[first:], ends[first:]
+        is_new = np.diff(codes, prepend=0) > 0
         at = np.full(len(tokens), -1, np.int32)
-        at[valid] = numbers
-        suffixes = np.empty(len(codes), np.int32)
-        suffixes[numbers] = shorter.at[valid]
+        at[ends] = np.cumsum(is_new, dtype=np.int32) - 1
+        distinct = np.flatnonzero(is_new)
+        codes, suffixes = codes[distinct], shorter.at[ends[distinct]]
+        histories, words = (codes >> word_bits) - 1, codes & ((1 << word_bits) - 1)
         keys = extend_hashes(shorter.keys[histories], word_keys[words])
         shorter = Ngrams(keys, words, histories, suffixes, at)
         yield shorter
@@ -77,7 +78,7 @@ class BackoffAutomaton:
         word_probabilities: np.ndarray,
         smoothing: Smoothing,
     ):
-        self.order = len(ngrams)
+        self.order, self.alphabet = len(ngrams), len(word_probabilities)
         first_states = np.cumsum([0, 1, *(len(level.keys) for level in ngrams)])
         start_state = first_states[1] + END if self.order > 1 else _ROOT
         arcs, failures = [], [([_ROOT], [0.0])]
@@ -89,31 +90,30 @@ class BackoffAutomaton:
                 shorter_states = first_states[below - 1] + ngrams[below - 1].suffixes
                 failures.append((shorter_states, np.log10(backoff)))
                 lower = backoff[level.histories] * probabilities[level.suffixes]
-                probabilities, seen = share[level.histories] * count + lower, count > 0
+                probabilities = share[level.histories] * count + lower
+                seen = np.flatnonzero(count > 0)
             if below + 1 < self.order:
                 targets = first_states[below + 1] + np.arange(len(count))
             else:
                 targets = first_states[below] + level.suffixes
             targets[level.words == END] = start_state
-            codes = (first_states[below] + level.histories) << 32 | level.words
+            codes = (first_states[below] + level.histories) * self.alphabet + level.words
             arcs.append((codes[seen], targets[seen], np.log10(probabilities[seen])))
         self.arcs, self.targets, self.weights = map(np.concatenate, zip(*arcs))
         self.failure_targets, self.failure_weights = map(np.concatenate, zip(*failures))
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word in each state, after as many failure arcs as it takes."""
-        states, weights = states.copy(), np.zeros(len(states))
-        waiting = np.arange(len(states))
-        while len(waiting):
-            codes = states[waiting] << 32 | words[waiting]
-            arcs = np.searchsorted(self.arcs, codes).clip(max=len(self.arcs) - 1)
-            found = self.arcs[arcs] == codes
-            done, arcs, waiting = waiting[found], arcs[found], waiting[~found]
-            weights[done] += self.weights[arcs]
-            states[done] = self.targets[arcs]
-            weights[waiting] += self.failure_weights[states[waiting]]
-            states[waiting] = self.failure_targets[states[waiting]]
-        return states, weights
+        # Arcs that are looked up in their own order are mostly in the cache.
+        codes, lanes = sort_with_order(states * self.alphabet + words)
+        arcs = np.searchsorted(self.arcs[:-1], codes)
+        targets, weights = np.empty_like(states), np.empty(len(states))
+        targets[lanes], weights[lanes] = self.targets[arcs], self.weights[arcs]
+        failed = lanes[self.arcs[arcs] != codes]
+        if len(failed):
+            targets[failed], onward = self.step(self.failure_targets[states[failed]], words[failed])
+            weights[failed] = self.failure_weights[states[failed]] + onward
+        return targets, weights
 
     def traverse(self, tokens: np.ndarray) -> np.ndarray:
         """The weight of each token, read from left to right.

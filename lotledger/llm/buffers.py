@@ -95,6 +95,25 @@ def equal_runs(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def sort_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit integers in ascending order, and where each came from; stable.
+
+    Sorting values with their position in the low bits is several times faster than ``argsort``.
+    Where both do not fit, a second, nearly idle sort settles the values' own low bits.
+    """
+    position_bits = len(values).bit_length()
+    excess = max(int(values.max(initial=0)).bit_length() + position_bits - 63, 0)
+    packed = (values >> excess).view(np.int64) << position_bits
+    packed |= np.arange(len(values))
+    packed.sort()
+    order = packed & ((1 << position_bits) - 1)
+    if not excess:
+        return (packed >> position_bits).view(values.dtype), order
+    nearly = values[order]
+    settled = np.argsort(nearly, kind="stable")
+    return nearly[settled], order[settled]
+
+
 def chunks(texts: Texts, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut rows into even slices of about ``chunk_bytes`` and at most ``CHUNK_ROWS`` rows."""
     _, offsets = unpack(texts)

@@ -28,6 +28,7 @@ from lotledger.llm.buffers import (
     lower_words,
     pack,
     reduce_segments,
+    sort_with_order,
     unpack,
     xxh64,
 )
@@ -162,8 +163,8 @@ def _request_counts(
 
 def _add_up_shard(total_type: type, requests: pa.Table) -> Columns:
     keys, packets = unpack(requests["keys"], np.uint64)
-    order = np.argsort(keys)
-    same_key = equal_runs(keys[order])
+    keys, order = sort_with_order(keys)
+    same_key = equal_runs(keys)
     counts, _ = unpack(requests["counts"], np.int32)
     totals = reduce_segments(counts[order], same_key, dtype=np.int64)
     answers = np.empty(len(keys), total_type)

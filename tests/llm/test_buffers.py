@@ -31,6 +31,13 @@ def test_chunks_of_empty_texts_are_bounded_by_rows():
     assert [part.stop - part.start for part in parts] == [buffers.CHUNK_ROWS, 1]
 
 
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9) | st.integers(2**63, 2**63 + 9)))
+@settings(deadline=None)
+def test_sorting_with_order_is_a_stable_argsort(values):
+    ordered, order = buffers.sort_with_order(np.array(values, np.uint64))
+    assert list(zip(ordered.tolist(), order)) == sorted(zip(values, range(len(values))))
+
+
 def test_runs_end_at_segment_borders():
     mask = buffers.covered(6, np.array([0, 1, 5]), np.array([2, 4, 6]))
     found = buffers.runs(mask, np.array([0, 3, 3, 6]))

@@ -93,7 +93,7 @@ def score_texts(
 def _exchange_counts(blocks: DataFrame, length: int, shards: int) -> DataFrame:
     """The corpus-wide ``counts`` of each block's n-grams of one length, per block and shard."""
     requests = map_batches(
-        blocks.select("block", "trained", "tokens", "word_keys"),
+        blocks.select("block", "trained", "tokens", "n_tokens", "word_keys"),
         partial(_request_counts, length, shards),
         "block long, shard long, keys binary, counts binary",
     )
@@ -121,7 +121,8 @@ def _tokenise(chunk: pa.RecordBatch) -> Iterator[Columns]:
     yield (
         lists(chunk["doc_id"], [0, len(chunk)]),
         lists(chunk["trained"], [0, len(chunk)]),
-        [tokens.tobytes()],
+        # Byte by byte, the high parts of the word numbers compress to almost nothing.
+        [pa.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)],
         [word_keys.tobytes()],
         [len(tokens)],
         [(np.diff(words.offsets) + 1)[trained].sum()],
@@ -130,7 +131,8 @@ def _tokenise(chunk: pa.RecordBatch) -> Iterator[Columns]:
 
 def _open_block(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens, word keys and text offsets of the block in a single row."""
-    tokens, _ = unpack(block["tokens"], np.int32)
+    planes = pa.decompress(block["tokens"][0].as_buffer(), 4 * block["n_tokens"][0].as_py(), "zstd")
+    tokens = np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view(np.int32).ravel()
     word_keys, _ = unpack(block["word_keys"], np.uint64)
     return tokens, word_keys, np.concatenate([[0], np.flatnonzero(tokens == END) + 1])
 

@@ -226,12 +226,21 @@ def _lifts(toxic_counts: np.ndarray, counts: np.ndarray, is_toxic: np.ndarray) -
 
 
 def _pool_margins(svm: SentenceSvm, sentences: Sentences) -> np.ndarray:
-    """Per text: a constant, and the logarithms of its soft count of insults and of its length."""
+    """Per text: a constant, and the logarithms of its soft count of insults and of its length.
+
+    A sentence that a text repeats, recognised by its equal margin, is no further evidence.
+    """
     words, offsets, text_offsets = sentences
-    insults = np.maximum(svm.margins(words, offsets) + 1, 0) / 2
-    evidence = reduce_segments(np.minimum(insults, insults**2), text_offsets)
-    lengths = np.diff(offsets[text_offsets])
-    return np.column_stack([np.ones(len(lengths)), *np.log1p([evidence, lengths])])
+    margins = svm.margins(words, offsets)
+    order = np.lexsort([margins, owners_of(text_offsets)])
+    margins, lengths = margins[order], np.diff(offsets)[order]
+    is_first = np.zeros(len(margins) + 1, bool)
+    is_first[equal_runs(margins)] = is_first[text_offsets] = True
+
+    insults = np.maximum(margins + 1, 0) / 2
+    figures = np.minimum(insults, insults**2), lengths
+    totals = [reduce_segments(figure * is_first[:-1], text_offsets) for figure in figures]
+    return np.column_stack([np.ones(len(text_offsets) - 1), *np.log1p(totals)])
 
 
 def _fit_curve(pooled: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> np.ndarray:

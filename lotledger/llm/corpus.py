@@ -26,7 +26,9 @@ def row_key() -> Column:
 
 def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each of some distinct ``row_key`` values, given in the column ``key``."""
-    keyed = documents.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # If the types differed even in nullability, the join would shuffle the texts a second time.
+    key = row_key().cast(keys.schema["key"].dataType)
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
     return first_per_group(keyed, ["key"], ["key"]).join(keys.hint("merge"), "key").select("row.*")
 
 

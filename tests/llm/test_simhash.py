@@ -9,8 +9,11 @@ import pytest
 import xxhash
 
 from lotledger.llm import golay, queries, simhash
+from lotledger.llm.corpus import keep_rows, row_key
+from lotledger.llm.execution import store
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, corpus, padded, words_of
+from tests.planning import plan_of
 from tests.rows import frame
 
 
@@ -86,6 +89,12 @@ def test_odd_rows(odd):
     assert_same_rows(simhash.drop_near_duplicates(odd), padded(survivors))
 
 
+def test_keeping_rows_shuffles_the_texts_once(documents):
+    keys = store(documents.select(row_key().alias("key")), "keys")
+    texts_side, _, _ = plan_of(keep_rows(documents, keys)).partition("FileScan")
+    assert texts_side.count("Exchange") == 1
+
+
 def test_no_documents_and_too_great_a_distance(nothing):
     assert rows_of(simhash.near_duplicate_groups(nothing)) == []
     with pytest.raises(ValueError, match="distances"):

@@ -4,14 +4,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.llm import queries
+from lotledger.llm import language_model, queries
 from lotledger.llm.automaton import Smoothing
 from lotledger.llm.language_model import score_texts
 from tests.comparing import assert_same_rows, rows_of
+from tests.faults import stopped_at
 from tests.llm.corpora import ODD_ROWS, corpus, words_of
 
 END = " "
@@ -83,6 +85,33 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark, nothing):
     assert rows_of(score_texts(nothing, F.lit(True))) == []
 
 
+def test_shards_follow_the_keys_of_each_order(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_KEYS_PER_SHARD", 100)
+    exchange = mock.Mock(wraps=language_model._exchange_counts)
+    monkeypatch.setattr(language_model, "_exchange_counts", exchange)
+    texts = random_texts(60)
+    scores = score_texts(corpus(spark, texts), F.lit(True), order=2)
+    assert_same_rows(scores, expected_scores(list(enumerate(texts)), lambda _: True, 2))
+    for_words, for_pairs = (call.args[2] for call in exchange.call_args_list)
+    assert 2 * for_words < for_pairs
+
+
+def test_texts_are_read_in_small_splits_whatever_the_session_says(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"})
+    texts = spark.range(40, numPartitions=4).selectExpr("id doc_id", "rpad(id, 1e6, 'a') text")
+    texts.write.parquet(str(tmp_path / "texts"), compression="none")
+    documents, tasks = spark.read.parquet(str(tmp_path / "texts")), []
+
+    def count_tasks(rows, _):
+        tasks.append(rows.rdd.getNumPartitions())
+
+    with mock.patch.object(language_model, "store", count_tasks):
+        with stopped_at(language_model, "store", after=True):
+            score_texts(documents, F.lit(True))
+    assert tasks == [4]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
 def test_query(spark, usual_dir, documents):
     result = queries.language_model_scores(spark, usual_dir).select(
         "doc_id", ~F.col("held_out"), "n_tokens", "n_known", "base_score", "score", "train_tokens"

@@ -30,6 +30,8 @@ CELL_READINGS = ("visible_text", "inner_text", "text_content")
 SKIPPED_PAGES = StructType([field for field in SAVED_PAGES if field.name != "html"])
 
 _CELLS = ArrayType(schema_of(**dict.fromkeys(RAW_FIELDS, TEXT)))
+# Cells take many times more room as Python objects, so they are handed on after this much source.
+_SOURCE_CHARS_HELD = 1024**2
 
 
 def scan_sections(
@@ -46,17 +48,23 @@ def scan_sections(
     }
     cells_type = pa.list_(pa.struct([(name, pa.string()) for name in RAW_FIELDS]))
 
+    def with_cells(rows: pa.RecordBatch, found: list[dict]) -> pa.RecordBatch:
+        result = rows.drop_columns("html")
+        for section in SECTIONS:
+            listings = pa.array([page.get(section) for page in found], cells_type)
+            result = result.append_column(section, listings)
+        return result
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                markup.read_sections(source.as_py() or "", routes.get(layout.as_py(), {}))
-                for layout, source in zip(batch["layout"], batch["html"])
-            ]
-            result = batch.drop_columns("html")
-            for section in SECTIONS:
-                listings = pa.array([page.get(section) for page in found], cells_type)
-                result = result.append_column(section, listings)
-            yield result
+            found, held = [], 0
+            for done, (layout, html) in enumerate(zip(batch["layout"], batch["html"]), start=1):
+                source = html.as_py() or ""
+                found.append(markup.read_sections(source, routes.get(layout.as_py(), {})))
+                held += len(source)
+                if held >= _SOURCE_CHARS_HELD or done == len(batch):
+                    yield with_cells(batch[done - len(found) : done], found)
+                    found, held = [], 0
 
     kept = [field for field in pages.schema if field.name != "html"]
     return pages.mapInArrow(scan, StructType(kept + [StructField(s, _CELLS) for s in SECTIONS]))

@@ -1,7 +1,9 @@
 """Reading imperfect pages, and the files that a capture writes. The pages are made up."""
 
 from dataclasses import replace
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 
 from lotledger.pages import markup as parser
@@ -11,6 +13,7 @@ from lotledger.pages.layouts import LAYOUT_B, Layout, Section
 from lotledger.plans.capture import capture_pages
 from tests import markup
 from tests.comparing import rows_of
+from tests.faults import stopped_at
 from tests.rows import pages, saved_page
 
 
@@ -118,3 +121,28 @@ def test_unwanted_section_is_not_read(spark):
     saved = pages(spark, saved_page(1, markup.layout_a([], [["9", "1"]])))
     scanned = scan_sections(saved, sections=["auction"]).first()
     assert (scanned.auction, scanned.fixed) == ([], None)
+
+
+def assert_scans_in_portions(spark, job):
+    """Give the page scan of ``job`` one large batch, which must come back whole but in portions."""
+    saved = pages(spark)
+    with mock.patch.object(type(saved), "mapInArrow") as mapped:
+        with stopped_at(type(saved), "mapInArrow", after=True):
+            job(saved)
+    _, scan, _ = mapped.call_args.args
+    padding = " " * 100_000
+    sources = [
+        write(None, [[f"{number}", "1"]]) + padding
+        for number, write in enumerate([markup.layout_a, markup.layout_b] * 25)
+    ]
+    batch = pa.record_batch({"page_id": range(50), "layout": ["A", "B"] * 25, "html": sources})
+    portions = list(scan([batch, batch[:0]]))
+    assert max(map(len, portions)) <= 11
+    one_by_one = scan(batch[row : row + 1] for row in range(50))
+    rows = pa.Table.from_batches(portions).to_pylist()
+    assert rows == pa.Table.from_batches(one_by_one).to_pylist()
+    assert [row["page_id"] for row in rows] == [*range(50)] and any(row["fixed"] for row in rows)
+
+
+def test_extraction_holds_the_cells_of_few_pages(spark):
+    assert_scans_in_portions(spark, extract_listings)

@@ -10,7 +10,8 @@ from lotledger.pages import markup as parser
 from lotledger.pages.extraction import extract_listings, scan_sections
 from lotledger.pages.health import page_profile
 from lotledger.pages.layouts import LAYOUT_B, Layout, Section
-from lotledger.plans.capture import capture_pages
+from lotledger.plans.capture import capture_pages, daily_run
+from lotledger.plans.warehouse import Warehouse
 from tests import markup
 from tests.comparing import rows_of
 from tests.faults import stopped_at
@@ -146,3 +147,8 @@ def assert_scans_in_portions(spark, job):
 
 def test_extraction_holds_the_cells_of_few_pages(spark):
     assert_scans_in_portions(spark, extract_listings)
+
+
+def test_daily_run_holds_the_cells_of_few_pages(spark, tmp_path):
+    folder, warehouse = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "warehouse"))
+    assert_scans_in_portions(spark, lambda saved: daily_run(saved, folder, warehouse))

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 
 from lotledger.pages import markup as parser
-from lotledger.pages.extraction import extract_listings, scan_sections
+from lotledger.pages.extraction import extract_listings, extract_section, scan_sections
 from lotledger.pages.health import page_profile
-from lotledger.pages.layouts import LAYOUT_B, Layout, Section
+from lotledger.pages.layouts import LAYOUT_A, LAYOUT_B, Layout, Section
 from lotledger.plans.capture import capture_pages, daily_run
 from lotledger.plans.warehouse import Warehouse
 from tests import markup
@@ -152,3 +152,7 @@ def test_extraction_holds_the_cells_of_few_pages(spark):
 def test_daily_run_holds_the_cells_of_few_pages(spark, tmp_path):
     folder, warehouse = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "warehouse"))
     assert_scans_in_portions(spark, lambda saved: daily_run(saved, folder, warehouse))
+
+
+def test_one_section_holds_the_cells_of_few_pages(spark):
+    assert_scans_in_portions(spark, lambda saved: extract_section(saved, LAYOUT_A, "fixed"))

@@ -156,3 +156,7 @@ def test_daily_run_holds_the_cells_of_few_pages(spark, tmp_path):
 
 def test_one_section_holds_the_cells_of_few_pages(spark):
     assert_scans_in_portions(spark, lambda saved: extract_section(saved, LAYOUT_A, "fixed"))
+
+
+def test_capture_holds_the_cells_of_few_pages(spark, tmp_path):
+    assert_scans_in_portions(spark, lambda saved: capture_pages(saved, str(tmp_path), [LAYOUT_B]))

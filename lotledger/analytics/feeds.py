@@ -20,22 +20,26 @@ from lotledger.operators.joins import lookup_join
 from lotledger.operators.ranking import top_per_group
 from lotledger.operators.sequences import with_previous
 from lotledger.schemas import AMOUNT_FIELDS, CAPTURE
-from lotledger.session import materialize
+from lotledger.session import materialize, task_count
+
+_ROWS_PER_PART = 20_000
+_ROWS_PER_TASK = 1_000_000
 
 
 def capture_changes(history: DataFrame) -> DataFrame:
     """A change log: the listings that appeared, vanished or changed since a feed's last capture."""
     rows = history.withColumn("price", effective_price())
-    steps = _with_previous_capture(_captures(history))
+    captures = history.groupBy(*CAPTURE).agg(F.count("*").alias("listings"))
+    steps = materialize(_with_previous_capture(captures))
     unmatched = _unmatched(rows, steps, ["plate_number", "listing_type", "price", "offers_number"])
     side, balance = F.col("side"), F.sum("side")
     change = F.when(balance > 0, "listed").when(balance < 0, "delisted").otherwise("changed")
-    changes = unmatched.groupBy("source_file", "scraped_at", "plate_number").agg(
+    changes = unmatched.groupBy("source_file", "scraped_at", "part", "plate_number").agg(
         change.alias("change"),
         F.max(F.when(side < 0, F.col("price"))).alias("old_price"),
         F.max(F.when(side > 0, F.col("price"))).alias("new_price"),
     )
-    return changes.select(feed_of().alias("feed"), "*")
+    return changes.select(feed_of().alias("feed"), "*").drop("part")
 
 
 def unchanged_captures(history: DataFrame) -> DataFrame:
@@ -160,16 +164,29 @@ def _with_previous_capture(captures: DataFrame) -> DataFrame:
 
 
 def _unmatched(rows: DataFrame, steps: DataFrame, content: Sequence[str]) -> DataFrame:
-    """Per step, the ``content`` found only in its capture (``side`` 1) or only before it (-1)."""
+    """Per step, the ``content`` found only in its capture (``side`` 1) or only before it (-1).
+
+    The two captures of a step meet in one task, large ones ``part`` by ``part`` of their plates.
+    Their rows thus stay together, which compresses well, and need no further shuffle by plate.
+    """
     own, earlier = (
         F.struct(*[F.col(prefix + name).alias(name) for name in CAPTURE], F.lit(side).alias("side"))
         for prefix, side in (("", 1), ("previous.", -1))
     )
     step = {f"step_{name}": F.col(name) for name in CAPTURE}
-    roles = steps.withColumns(step).select(*step, F.inline(F.array(own, earlier)))
+    compared = F.col("listings") + F.col("previous.listings")
+    parts = F.ceil(compared / _ROWS_PER_PART).alias("parts")
+    roles = steps.withColumns(step).select(*step, parts, F.inline(F.array(own, earlier)))
+    sides = lookup_join(rows.select(*CAPTURE, *content), roles, CAPTURE, salt_by=content).select(
+        *[F.col(f"step_{name}").alias(name) for name in CAPTURE],
+        F.pmod(F.xxhash64("plate_number"), "parts").alias("part"),
+        "side",
+        *content,
+    )
+    total = steps.agg(F.sum(compared)).first()[0] or 0
     return (
-        lookup_join(rows.select(*CAPTURE, *content), roles, CAPTURE, salt_by=content)
-        .groupBy(*[F.col(f"step_{name}").alias(name) for name in CAPTURE], *content)
+        sides.repartition(task_count(rows.sparkSession, total, _ROWS_PER_TASK), *CAPTURE, "part")
+        .groupBy(*CAPTURE, "part", *content)
         .agg(F.sum("side").alias("side"))
         .where(F.col("side") != 0)
     )

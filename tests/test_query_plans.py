@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from lotledger.analytics import auctions, reports, sites
+from lotledger.analytics import auctions, feeds, reports, sites
 from lotledger.history.cleaning import build_snapshots
 from lotledger.history.merging import files_of
 from lotledger.history.record_checks import rejected_rows
@@ -15,7 +15,7 @@ from lotledger.plans.warehouse import register_views
 from lotledger.sources.inputs import read_history, read_input, read_raw_listings
 from lotledger.sources.landing import parse_captures
 from lotledger.sources.tables import history_table
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.faults import data_files
 from tests.planning import plan_of
 from tests.rows import history, listing
@@ -77,6 +77,18 @@ def test_quarantine_shuffles_only_the_records_of_repeated_plates(spark, usual_di
     assert "Exchange" not in invalid and "FileScan" not in contested
 
 
+def test_captures_are_compared_in_one_shuffle_and_large_ones_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "_ROWS_PER_PART", 5)
+    earlier = [listing(f"{n}", "2024-03-01 08:00", 10) for n in range(30)]
+    later = [listing(f"{n}", "2024-03-04 08:00", 20 if n == 7 else 10) for n in range(1, 31)]
+    changes = feeds.capture_changes(history(spark, *earlier, *later))
+    assert plan_of(changes).count("Exchange hashpartitioning") == 1
+    assert_same_rows(
+        changes.select("plate_number", "change", "old_price", "new_price"),
+        [("0", "delisted", 10, None), ("7", "changed", 10, 20), ("30", "listed", None, 10)],
+    )
+
+
 def test_equal_offers_form_no_pairs(spark):
     sightings = spark.range(100_000).selectExpr(
         "'7' AS plate_number",

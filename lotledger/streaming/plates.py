@@ -17,6 +17,7 @@ from lotledger.streaming.runner import RunningJob, Target, start
 
 # More buckets make a small batch cheaper, and make a large one write more files.
 PLATE_BUCKETS = 8
+_SORTS_PER_CORE = 16
 
 SESSIONS = schema_of(
     plate=TEXT,
@@ -35,8 +36,11 @@ def follow_plate_state(
     history: DataFrame, target: Target, buckets: int = PLATE_BUCKETS
 ) -> RunningJob:
     """Keep one current record per plate in Spark's state store, and upsert those that change."""
-    newest = F.max(F.struct(*CAPTURE, "listing_type", effective_price().alias("price")))
-    plates = history.groupBy("plate_number").agg(
+    price = effective_price().alias("price")
+    rows = history.select("plate_number", *CAPTURE, "listing_type", "current_offer", price)
+    newest = F.max(F.struct(*CAPTURE, "listing_type", "price"))
+    by_plate = _in_small_parts(rows).groupBy("plate_number")
+    plates = by_plate.agg(
         F.min("scraped_at").alias("first_seen"),
         newest["scraped_at"].alias("last_seen"),
         F.count("*").alias("observations"),
@@ -108,3 +112,18 @@ def follow_offer_mismatches(history: DataFrame, target: Target) -> RunningJob:
         mismatches.write(batch_id, pairs.select(*sides).toDF(*MISMATCHES.names))
 
     return start(offers, target, apply_batch, lambda: mismatches.read().drop("batch_id"))
+
+
+def _in_small_parts(rows: DataFrame) -> DataFrame:
+    """Deal out the plates of each input split among many tasks.
+
+    An aggregate over texts sorts all the rows of its task, and one split of a well compressed file
+    unpacks to gigabytes. A hot plate stays divided among as many tasks as it has splits.
+    """
+    spark = rows.sparkSession
+    tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        _SORTS_PER_CORE * spark.sparkContext.defaultParallelism,
+    )
+    marked = rows.withColumn("_split", F.spark_partition_id())
+    return marked.repartition(tasks, "plate_number", "_split").drop("_split")

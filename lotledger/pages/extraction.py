@@ -20,6 +20,7 @@ from lotledger.operators.ranking import first_per_group
 from lotledger.pages import markup
 from lotledger.pages.layouts import LAYOUTS, SECTIONS, Layout, Section
 from lotledger.schemas import RAW_FIELDS, SAVED_PAGES, TEXT, schema_of
+from lotledger.session import materialize, small_batches
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -40,7 +41,7 @@ def scan_sections(
     """Replace ``html`` with the arrays ``auction`` and ``fixed``, one entry per listing.
 
     An array is null if the page lacks that section or it is not among ``sections``, and an entry is
-    null if it lacks a cell.
+    null if it lacks a cell. The result is lazy; ``run_scan`` computes it in little memory.
     """
     routes = {
         layout.name: {section: _compile(getattr(layout, section)) for section in sections}
@@ -70,6 +71,12 @@ def scan_sections(
     return pages.mapInArrow(scan, StructType(kept + [StructField(s, _CELLS) for s in SECTIONS]))
 
 
+def run_scan(rows: DataFrame) -> DataFrame:
+    """Compute rows that come from a page scan once, with few pages in Python at a time."""
+    with small_batches(rows.sparkSession):
+        return materialize(rows)
+
+
 def listings_per_page(
     pages: DataFrame,
     layouts: Sequence[Layout] = LAYOUTS,

@@ -12,6 +12,7 @@ from lotledger.pages.extraction import (
     captures,
     listings_per_page,
     pages_of,
+    run_scan,
     skipped_pages,
 )
 from lotledger.pages.layouts import LAYOUTS, Layout
@@ -40,7 +41,7 @@ def capture_pages(
 
     Where pages of several layouts claim one name, the layout that is listed last wins.
     """
-    read = materialize(listings_per_page(pages_of(pages, layouts), layouts))
+    read = run_scan(listings_per_page(pages_of(pages, layouts), layouts))
     files = capture_files(captures(read, precedence=layouts), layouts)
     skipped = skipped_pages(read)
     written, passed_over = run_together(

@@ -13,6 +13,7 @@ from lotledger.pages.layouts import LAYOUT_A, LAYOUT_B, Layout, Section
 from lotledger.plans.capture import capture_pages, daily_run
 from lotledger.plans.warehouse import Warehouse
 from tests import markup
+from tests.batches import only_small_batches
 from tests.comparing import rows_of
 from tests.faults import stopped_at
 from tests.rows import pages, saved_page
@@ -160,3 +161,17 @@ def test_one_section_holds_the_cells_of_few_pages(spark):
 
 def test_capture_holds_the_cells_of_few_pages(spark, tmp_path):
     assert_scans_in_portions(spark, lambda saved: capture_pages(saved, str(tmp_path), [LAYOUT_B]))
+
+
+def long_pages(spark):
+    """Twelve megabytes of layout A pages, each from its own feed and with its id as its plate."""
+    sources = [markup.layout_a(None, [[f"{n}", "1"]]) + " " * 200_000 for n in range(60)]
+    return pages(spark, *[saved_page(n, html, feed=f"f{n}") for n, html in enumerate(sources)])
+
+
+def test_daily_run_sends_few_pages_to_python_at_a_time(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    with only_small_batches(spark, "scan"):
+        daily_run(long_pages(spark), str(tmp_path / "landing"), warehouse)
+    plates = [int(row.plate_number) for row in warehouse.history.read().collect()]
+    assert sorted(plates) == [*range(60)]

@@ -24,27 +24,27 @@ def capture_layout_b(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing of every page, including the auctions beyond a capture's limit."""
-    return extraction.extract_listings(spread(_pages(spark, data_dir)))
+    return extraction.run_scan(extraction.extract_listings(spread(_pages(spark, data_dir))))
 
 
 def extract_auctions_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The auctions on layout A pages, with all six fields."""
-    return extraction.extract_section(spread(_pages(spark, data_dir)), LAYOUT_A, "auction")
+    return _section(spark, data_dir, LAYOUT_A, "auction")
 
 
 def extract_fixed_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed-price cards on layout A pages, with plate and price."""
-    return extraction.extract_section(spread(_pages(spark, data_dir)), LAYOUT_A, "fixed")
+    return _section(spark, data_dir, LAYOUT_A, "fixed")
 
 
 def extract_auctions_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five auctions on each layout B page, with end date, offer and bids."""
-    return extraction.extract_section(spread(_pages(spark, data_dir)), LAYOUT_B, "auction")
+    return _section(spark, data_dir, LAYOUT_B, "auction")
 
 
 def extract_fixed_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed-price rows on layout B pages, with plate and price."""
-    return extraction.extract_section(spread(_pages(spark, data_dir)), LAYOUT_B, "fixed")
+    return _section(spark, data_dir, LAYOUT_B, "fixed")
 
 
 def page_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +54,12 @@ def page_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listings a capture finds on each page, zero included."""
-    return health.page_listing_counts(spread(_pages(spark, data_dir)))
+    return extraction.run_scan(health.page_listing_counts(spread(_pages(spark, data_dir))))
 
 
 def page_extraction_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page sections where a capture loses listings to a broken row or to its limit."""
-    return health.page_extraction_losses(spread(_pages(spark, data_dir)))
+    return extraction.run_scan(health.page_extraction_losses(spread(_pages(spark, data_dir))))
 
 
 def page_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +91,11 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "saved_pages")
 
 
+def _section(spark: SparkSession, data_dir: str, layout: Layout, section: str) -> DataFrame:
+    listings = extraction.extract_section(spread(_pages(spark, data_dir)), layout, section)
+    return extraction.run_scan(listings)
+
+
 def _capture(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     folder = scratch_folder(spark, "landing")
     capture_pages(spread(_pages(spark, data_dir)), folder, [layout])

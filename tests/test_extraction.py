@@ -12,6 +12,8 @@ from lotledger.pages.health import page_profile
 from lotledger.pages.layouts import LAYOUT_A, LAYOUT_B, Layout, Section
 from lotledger.plans.capture import capture_pages, daily_run
 from lotledger.plans.warehouse import Warehouse
+from lotledger.queries import pages as queries
+from lotledger.sources.inputs import input_path
 from tests import markup
 from tests.batches import only_small_batches
 from tests.comparing import rows_of
@@ -175,3 +177,19 @@ def test_daily_run_sends_few_pages_to_python_at_a_time(spark, tmp_path):
         daily_run(long_pages(spark), str(tmp_path / "landing"), warehouse)
     plates = [int(row.plate_number) for row in warehouse.history.read().collect()]
     assert sorted(plates) == [*range(60)]
+
+
+@pytest.mark.parametrize(
+    "query, rows",
+    [
+        (queries.extract_fixed_a, 60),
+        (queries.extract_listings, 60),
+        (queries.page_listing_counts, 60),
+        (queries.page_extraction_losses, 0),
+    ],
+)
+def test_query_sends_few_pages_to_python_at_a_time(spark, tmp_path, query, rows):
+    long_pages(spark).write.parquet(input_path(str(tmp_path), "saved_pages"))
+    with only_small_batches(spark, "scan"):
+        found = query(spark, str(tmp_path)).collect()
+    assert sorted(row.page_id for row in found) == [*range(rows)]

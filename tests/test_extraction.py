@@ -193,3 +193,15 @@ def test_query_sends_few_pages_to_python_at_a_time(spark, tmp_path, query, rows)
     with only_small_batches(spark, "scan"):
         found = query(spark, str(tmp_path)).collect()
     assert sorted(row.page_id for row in found) == [*range(rows)]
+
+
+@pytest.mark.parametrize("step", ["scan", "write", "read"])
+def test_capture_passes_few_pages_and_files_through_python_at_a_time(spark, tmp_path, step):
+    price = "1" * 200_000
+    sources = [markup.layout_b(None, [[f"{n}", price]]) for n in range(60)]
+    saved = pages(spark, *[saved_page(n, html, "B", f"f{n}") for n, html in enumerate(sources)])
+    saved.write.parquet(input_path(str(tmp_path), "saved_pages"))
+    with only_small_batches(spark, step):
+        found = queries.capture_layout_b(spark, str(tmp_path)).collect()
+    assert sorted(int(row.plate_number) for row in found) == [*range(60)]
+    assert all(row.starting_price == price for row in found)
